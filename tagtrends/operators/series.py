@@ -137,17 +137,26 @@ def cumulative_daily(
     return cumulate_days(daily, keys, day, end)
 
 
-def cumulate_days(daily: DataFrame, keys: Sequence[str], day: str, end: Column) -> DataFrame:
-    """Running sums over ``daily_totals`` rows, filled to one row per day."""
+def running_segments(daily: DataFrame, keys: Sequence[str], day: str, end: Column) -> DataFrame:
+    """Per key and release day: the running sums and the day range they hold.
+
+    ``_from`` is the release day, ``_to`` the day before the key's next
+    release day (or ``end``), ``_cw``/``_cvw`` the running exact sums.
+    """
     by_day = Window.partitionBy(*keys).orderBy(day)
     running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    segments = daily.select(
+    return daily.select(
         *keys,
         F.col(day).alias("_from"),
         F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), end).alias("_to"),
         F.sum(WEIGHT_SUM).over(running).alias("_cw"),
         F.sum(WEIGHTED_RATING_SUM).over(running).alias("_cvw"),
     )
+
+
+def cumulate_days(daily: DataFrame, keys: Sequence[str], day: str, end: Column) -> DataFrame:
+    """Running sums over ``daily_totals`` rows, filled to one row per day."""
+    segments = running_segments(daily, keys, day, end)
     filled = segments.select(
         *keys,
         F.explode(F.sequence("_from", "_to")).alias("_day"),
@@ -164,6 +173,40 @@ def cumulate_days(daily: DataFrame, keys: Sequence[str], day: str, end: Column)
     )
 
 
+def year_end_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    day: str = "day",
+    votes: str = VOTES,
+    rating: str = RATING,
+) -> DataFrame:
+    """The cumulative series' last value in every year, without filling days.
+
+    A series' last row in year y is on min(31 December y, horizon).  Each
+    running segment emits only the years whose last day it contains, so the
+    work is proportional to segments plus years, not to days.
+    """
+    daily = daily_totals(rows, keys, day, votes, rating)
+    end = latest_total_day(daily, day)
+    segments = running_segments(daily, keys, day, end)
+    years = segments.select(
+        *keys,
+        "_to",
+        "_cw",
+        "_cvw",
+        F.explode(F.sequence(F.year("_from"), F.year("_to"))).alias("year"),
+    )
+    at = F.least(F.make_date(F.col("year"), F.lit(12), F.lit(31)), end)
+    snap = years.withColumn("_at", at).filter(F.col("_at") <= F.col("_to"))
+    return snap.select(
+        F.col("year").cast("int").alias("year"),
+        *keys,
+        date_key("_at").alias("date"),
+        F.col("_cw").cast("double").alias("vote_count"),
+        mean_rating("_cvw", "_cw").alias("vote_average"),
+    )
+
+
 def fill_days(rows: DataFrame, day: str = "day", horizon: Column | None = None) -> DataFrame:
     """Repeat each dated row on every day from its own day to the horizon.
 
@@ -173,9 +216,8 @@ def fill_days(rows: DataFrame, day: str = "day", horizon: Column | None = None)
     """
     end = latest_day(rows, day) if horizon is None else horizon
     others = [c for c in rows.columns if c != day]
-    return rows.select(
-        *others, date_key(F.explode(F.sequence(F.col(day), end))).alias("date")
-    )
+    exploded = rows.select(*others, F.explode(F.sequence(F.col(day), end)).alias("_d"))
+    return exploded.select(*others, date_key("_d").alias("date"))
 
 
 def share_of_total(
