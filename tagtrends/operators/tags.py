@@ -27,7 +27,10 @@ def with_tags(df: DataFrame, source: TagSource, name: str = _PARSED) -> DataFram
 
 
 def observe_invalid(
-    df: DataFrame, source: TagSource, parsed: str = _PARSED, label: str | None = None
+    df: DataFrame,
+    source: TagSource,
+    parsed: str = _PARSED,
+    observation: Observation | None = None,
 ) -> tuple[DataFrame, Observation]:
     """Counts records whose tag text is invalid, as a side metric of ``df``.
 
@@ -35,7 +38,7 @@ def observe_invalid(
     DataFrame (no extra pass over the data); read it with
     ``observation.get["invalid_records"]`` afterwards.
     """
-    obs = Observation(label or f"invalid_{source.column}")
+    obs = observation or Observation(f"invalid_{source.column}")
     counted = df.observe(
         obs,
         F.count_if(F.col(parsed)["status"] == INVALID).alias("invalid_records"),

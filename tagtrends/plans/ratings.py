@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtrends.functions import tags as T
@@ -30,15 +30,17 @@ def tagged_rows(
     source: T.TagSource,
     keep: Sequence[str] = ("day", "votes", "rating"),
     observe: bool = False,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Dated, measured film records, one row per valid tag of ``source``.
 
-    With ``observe`` the number of records with invalid tag text is recorded
-    as an observed metric of the query (``invalid_<column>``).
+    With ``observe`` (or an ``observation`` to fill) the number of records
+    with invalid tag text is recorded as an observed metric of the query
+    (``invalid_records``), gathered by its first action at no extra pass.
     """
     parsed = with_tags(with_measures(films), source)
-    if observe:
-        parsed, _ = observe_invalid(parsed, source)
+    if observe or observation is not None:
+        parsed, _ = observe_invalid(parsed, source, observation=observation)
     rows = explode_tags(parsed, keep)
     return rows.filter(F.col("day").isNotNull()) if "day" in keep else rows
 
@@ -47,20 +49,25 @@ def tag_series(
     films: DataFrame,
     source: T.TagSource,
     horizon: dt.date | str | None = None,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """The gap-free cumulative series of each tag of ``source``.
 
     The horizon defaults to the latest release day of any tagged record.
     """
-    rows = tagged_rows(films, source, observe=True)
+    rows = tagged_rows(films, source, observe=True, observation=observation)
     end = None if horizon is None else F.lit(str(horizon)).cast("date")
     out = series.cumulative_daily(rows, source.names, horizon=end)
     return out.select("date", *source.names, "vote_count", "vote_average", "year")
 
 
-def genre_ratings(films: DataFrame, horizon: dt.date | str | None = None) -> DataFrame:
+def genre_ratings(
+    films: DataFrame,
+    horizon: dt.date | str | None = None,
+    observation: Observation | None = None,
+) -> DataFrame:
     """Daily cumulative votes and weighted rating per genre (id and exact name)."""
-    return tag_series(films, T.GENRES, horizon)
+    return tag_series(films, T.GENRES, horizon, observation)
 
 
 # --- queries over a folder of tables -------------------------------------
