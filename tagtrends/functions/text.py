@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional dot fraction (or a
 # bare fraction), no exponent, no thousands separator, blanks around allowed.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$"
 # A whole number: optional sign and digits, blanks around allowed.
-WHOLE_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+WHOLE_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 # A calendar day written year-month-day with a four-digit year and a one- or
-# two-digit month and day.
-DAY_PATTERN = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\s*$"
+# two-digit month and day, blanks around allowed.
+DAY_PATTERN = r"^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,19 +30,19 @@ def _col(c: Column | str) -> Column:
 def decimal_or_null(c: Column | str) -> Column:
     """Text to double; NULL unless the text is a plain decimal number."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast("double"))
+    return F.when(c.rlike(DECIMAL_PATTERN), F.regexp_extract(c, DECIMAL_PATTERN, 1).try_cast("double"))
 
 
 def whole_or_null(c: Column | str) -> Column:
     """Text to bigint; NULL unless the text is a whole number within 64 bits."""
     c = _col(c)
-    return F.when(c.rlike(WHOLE_PATTERN), F.trim(c).try_cast("bigint"))
+    return F.when(c.rlike(WHOLE_PATTERN), F.regexp_extract(c, WHOLE_PATTERN, 1).try_cast("bigint"))
 
 
 def day_or_null(c: Column | str) -> Column:
     """Text to date; NULL unless the text is a real year-month-day date."""
     c = _col(c)
-    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(F.trim(c), "y-M-d"))
+    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(F.regexp_extract(c, DAY_PATTERN, 1), "y-M-d"))
 
 
 def date_key(day: Column | str) -> Column:

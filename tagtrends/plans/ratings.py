@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagtrends.functions import sql as Q
 from tagtrends.functions import tags as T
 from tagtrends.functions.text import date_key
 from tagtrends.operators import series
@@ -197,3 +198,80 @@ def genre_rating_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_date = Window.partitionBy(*keys).orderBy("date")
     previous = [F.lag(c).over(by_date).alias(f"prev_{c}") for c in ("date", "vote_count", "vote_average")]
     return cum.select("*", *previous)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) --
+
+_MEASURED = f"({Q.MEASURED_FILMS_SQL})"
+
+
+def _tag_series_sql(source: T.TagSource, horizon: str | None = None) -> str:
+    return Q.cumulative_sql(Q.tag_rows_sql(source, _MEASURED, "day, votes, rating"), source.names, horizon)
+
+
+FLATTENED_GENRES_SQL = Q.tag_rows_sql(T.GENRES, "films", "release_date, vote_average, vote_count")
+
+GENRE_DAYS_FILLED_SQL = f"""
+WITH tr AS ({Q.tag_rows_sql(T.GENRES, _MEASURED, "day, vote_average, vote_count")}),
+dated AS (SELECT * FROM tr WHERE day IS NOT NULL),
+filled AS (
+  SELECT vote_average, vote_count, genre_id, genre_name,
+    CAST(unnest(generate_series(CAST(day AS TIMESTAMP), CAST((SELECT max(day) FROM dated) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM dated)
+SELECT vote_average, vote_count, genre_id, genre_name, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date FROM filled
+"""
+
+GENRE_DAILY_WEIGHTED_SQL = f"""
+WITH tr AS ({Q.tag_rows_sql(T.GENRES, _MEASURED, "day, votes, rating")})
+SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date, genre_id, genre_name,
+  CAST(sum({Q.exact_sql('votes')}) AS DOUBLE) AS vote_count,
+  CAST(sum({Q.exact_sql('votes')} * {Q.exact_sql('rating')}) AS DOUBLE) / NULLIF(CAST(sum({Q.exact_sql('votes')}) AS DOUBLE), 0) AS vote_average
+FROM tr WHERE day IS NOT NULL GROUP BY day, genre_id, genre_name
+"""
+
+GENRE_VOTE_SHARES_SQL = f"""
+WITH tr AS ({Q.tag_rows_sql(T.GENRES, _MEASURED, "day, votes")}),
+t AS (SELECT *, sum({Q.exact_sql('votes')}) OVER (PARTITION BY day, genre_id, genre_name) AS total FROM tr WHERE day IS NOT NULL)
+SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date, genre_id, genre_name, votes AS vote_count,
+  CAST(total AS DOUBLE) AS total,
+  CAST({Q.exact_sql('votes')} AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) AS share
+FROM t
+"""
+
+GENRE_RATINGS_SQL = _tag_series_sql(T.GENRES)
+GENRE_RATINGS_UNTIL_SQL = _tag_series_sql(T.GENRES, "2024-06-30")
+KEYWORD_RATINGS_SQL = _tag_series_sql(T.KEYWORDS)
+COMPANY_RATINGS_SQL = _tag_series_sql(T.COMPANIES)
+COUNTRY_RATINGS_SQL = _tag_series_sql(T.COUNTRIES)
+SPOKEN_LANGUAGE_RATINGS_SQL = _tag_series_sql(T.LANGUAGES)
+ORIGINAL_LANGUAGE_RATINGS_SQL = Q.cumulative_sql(
+    f"SELECT original_language, day, votes, rating FROM {_MEASURED} WHERE original_language IS NOT NULL",
+    ["original_language"],
+)
+GENRE_COUNTRY_RATINGS_SQL = Q.cumulative_sql(
+    f"""
+    WITH f AS (SELECT row_number() OVER () AS rid, * FROM {_MEASURED}),
+    g AS ({Q.tag_rows_sql(T.GENRES, "f", "rid, day, votes, rating")}),
+    c AS ({Q.tag_rows_sql(T.COUNTRIES, "f", "rid")})
+    SELECT g.genre_id, g.genre_name, c.country_code, g.day, g.votes, g.rating FROM g JOIN c USING (rid)
+    """,
+    ["genre_id", "genre_name", "country_code"],
+)
+
+GENRE_RATING_CHANGES_SQL = f"""
+WITH tr AS ({Q.tag_rows_sql(T.GENRES, _MEASURED, "day, votes, rating")}),
+daily AS (
+  SELECT genre_id, genre_name, day, sum({Q.exact_sql('votes')}) AS w,
+    sum({Q.exact_sql('votes')} * {Q.exact_sql('rating')}) AS vw
+  FROM tr WHERE day IS NOT NULL GROUP BY ALL),
+cum AS (
+  SELECT genre_id, genre_name, day,
+    CAST(sum(w) OVER s AS DOUBLE) AS vote_count,
+    CAST(sum(vw) OVER s AS DOUBLE) / NULLIF(CAST(sum(w) OVER s AS DOUBLE), 0) AS vote_average
+  FROM daily
+  WINDOW s AS (PARTITION BY genre_id, genre_name ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date, genre_id, genre_name, vote_count, vote_average,
+  CAST(strftime(lag(day) OVER p, '%Y%m%d') AS INTEGER) AS prev_date,
+  lag(vote_count) OVER p AS prev_vote_count, lag(vote_average) OVER p AS prev_vote_average
+FROM cum WINDOW p AS (PARTITION BY genre_id, genre_name ORDER BY day)
+"""
