@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagtrends.functions import sql as Q
 from tagtrends.functions import tags as T
 from tagtrends.functions.text import date_key, month_key, whole_or_null
 from tagtrends.operators import series
@@ -268,3 +269,125 @@ def rating_at_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(
         "id", *T.GENRES.names, F.col("day").alias("release_day"), "prior_vote_count", "prior_vote_average"
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) --
+
+_LATEST = f"({Q.LATEST_FILMS_SQL})"
+_LATEST_GENRES = Q.tag_rows_sql(T.GENRES, _LATEST, "id, day, votes, rating, budget, revenue, runtime", distinct=True)
+
+GENRE_RATINGS_LATEST_SQL = Q.cumulative_sql(
+    Q.tag_rows_sql(T.GENRES, _LATEST, "day, votes, rating"), T.GENRES.names
+)
+
+GENRE_YEARLY_SQL = f"""
+WITH tr AS ({_LATEST_GENRES})
+SELECT CAST(year(day) AS INTEGER) AS year, genre_id, genre_name, count(DISTINCT id) AS films,
+  CAST(sum({Q.exact_sql('votes')}) AS DOUBLE) AS vote_count,
+  CAST(sum({Q.exact_sql('votes')} * {Q.exact_sql('rating')}) AS DOUBLE) / NULLIF(CAST(sum({Q.exact_sql('votes')}) AS DOUBLE), 0) AS vote_average
+FROM tr WHERE day IS NOT NULL GROUP BY ALL
+"""
+
+TOP_GENRES_PER_YEAR_SQL = f"""
+SELECT year, CAST(rank AS INTEGER) AS rank, genre_id, genre_name, vote_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY vote_count DESC, genre_id, genre_name) AS rank
+  FROM ({GENRE_YEARLY_SQL}) WHERE vote_count IS NOT NULL)
+WHERE rank <= 3
+"""
+
+TAGS_PER_FILM_SQL = f"""
+WITH l AS (SELECT id, genres FROM {_LATEST}),
+n AS (
+  SELECT l.id, count(DISTINCT t.genre_id) AS tags
+  FROM l LEFT JOIN ({Q.tag_rows_sql(T.GENRES, "l", "id")}) t USING (id) GROUP BY l.id)
+SELECT CAST(tags AS INTEGER) AS tags, count(*) AS films FROM n GROUP BY tags
+"""
+
+GENRE_PAIR_COUNTS_SQL = f"""
+WITH g AS (SELECT DISTINCT id, genre_id FROM ({_LATEST_GENRES}))
+SELECT a.genre_id AS genre_a, b.genre_id AS genre_b, count(DISTINCT a.id) AS films
+FROM g a JOIN g b ON a.id = b.id AND a.genre_id < b.genre_id GROUP BY ALL
+"""
+
+RELEASE_CALENDAR_SQL = f"""
+WITH tr AS (SELECT * FROM ({_LATEST_GENRES}) WHERE day IS NOT NULL),
+m AS (SELECT genre_id, genre_name, date_trunc('month', day) AS m, count(DISTINCT id) AS films FROM tr GROUP BY ALL),
+cal AS (
+  SELECT genre_id, genre_name, CAST(unnest(generate_series(lo, (SELECT max(m) FROM m), INTERVAL 1 MONTH)) AS DATE) AS m
+  FROM (SELECT genre_id, genre_name, CAST(min(m) AS TIMESTAMP) AS lo FROM m GROUP BY ALL))
+SELECT CAST(strftime(cal.m, '%Y%m') AS INTEGER) AS month, cal.genre_id, cal.genre_name, coalesce(m.films, 0) AS films
+FROM cal LEFT JOIN m ON cal.genre_id = m.genre_id AND cal.genre_name = m.genre_name AND cal.m = m.m
+"""
+
+GENRE_FINANCIALS_SQL = f"""
+WITH tr AS (
+  SELECT *, {Q.whole_sql('budget')} AS b, {Q.whole_sql('revenue')} AS r FROM ({_LATEST_GENRES}) WHERE day IS NOT NULL)
+SELECT CAST(year(day) AS INTEGER) AS year, genre_id, genre_name, count(DISTINCT id) AS films,
+  CAST(sum(b) AS BIGINT) AS budget, CAST(sum(r) AS BIGINT) AS revenue, CAST(sum(r) AS DOUBLE) / CAST(sum(b) AS DOUBLE) AS ratio
+FROM tr WHERE b > 0 AND r > 0 GROUP BY ALL
+"""
+
+RUNTIME_BY_GENRE_SQL = f"""
+WITH tr AS (SELECT *, {Q.whole_sql('runtime')} AS rt FROM ({_LATEST_GENRES}))
+SELECT genre_id, genre_name, count(DISTINCT id) AS films, avg(rt) AS mean_runtime,
+  quantile_cont(CAST(rt AS DOUBLE), 0.5) AS median_runtime
+FROM tr WHERE rt > 0 GROUP BY ALL
+"""
+
+LANGUAGE_SHARE_SQL = f"""
+WITH l AS (SELECT id, original_language, CAST(year(day) AS INTEGER) AS year FROM {_LATEST} WHERE day IS NOT NULL),
+c AS (SELECT year, original_language, count(DISTINCT id) AS films FROM l GROUP BY ALL)
+SELECT year, original_language, films,
+  films / (SELECT count(DISTINCT id) FROM l WHERE l.year = c.year) AS share
+FROM c
+"""
+
+KEYWORD_TRENDS_SQL = f"""
+WITH tr AS ({Q.tag_rows_sql(T.KEYWORDS, _LATEST, "id, day", distinct=True)})
+SELECT CAST(year(day) AS INTEGER) AS year, keyword_id, keyword_name, count(DISTINCT id) AS films
+FROM tr WHERE day IS NOT NULL GROUP BY ALL
+"""
+
+TOP_KEYWORDS_PER_GENRE_SQL = f"""
+WITH g AS (SELECT DISTINCT id, genre_id, genre_name FROM ({_LATEST_GENRES})),
+k AS (SELECT DISTINCT id, keyword_id FROM ({Q.tag_rows_sql(T.KEYWORDS, _LATEST, "id")})),
+c AS (SELECT genre_id, genre_name, keyword_id, count(DISTINCT id) AS films FROM g JOIN k USING (id) GROUP BY ALL)
+SELECT genre_id, genre_name, CAST(rank AS INTEGER) AS rank, keyword_id, films FROM (
+  SELECT *, row_number() OVER (PARTITION BY genre_id, genre_name ORDER BY films DESC, keyword_id) AS rank FROM c)
+WHERE rank <= 10
+"""
+
+GENRE_NAME_VARIANTS_SQL = f"""
+WITH f AS (SELECT row_number() OVER () AS rid, genres FROM films),
+tr AS (SELECT DISTINCT rid, genre_id, genre_name FROM ({Q.tag_rows_sql(T.GENRES, "f", "rid")}))
+SELECT tr.genre_id, tr.genre_name, count(*) AS records,
+  bool_or(g.genre_id IS NOT NULL) AS canonical
+FROM tr LEFT JOIN genres g ON g.genre_id = tr.genre_id AND g.name = tr.genre_name
+GROUP BY tr.genre_id, tr.genre_name
+"""
+
+GENRE_YEAR_END_SQL = f"""
+SELECT year, genre_id, genre_name, date, vote_count, vote_average FROM (
+  SELECT *, row_number() OVER (PARTITION BY genre_id, genre_name, year ORDER BY date DESC) AS k
+  FROM ({Q.cumulative_sql(Q.tag_rows_sql(T.GENRES, f"({Q.MEASURED_FILMS_SQL})", "day, votes, rating"), T.GENRES.names)}))
+WHERE k = 1
+"""
+
+GENRE_DAILY_RANK_SQL = f"""
+WITH s AS (
+  SELECT date, genre_id, genre_name, round(vote_average, 6) AS vote_average, vote_count
+  FROM ({Q.cumulative_sql(Q.tag_rows_sql(T.GENRES, f"({Q.MEASURED_FILMS_SQL})", "day, votes, rating"), T.GENRES.names)})
+  WHERE vote_average IS NOT NULL)
+SELECT date, genre_id, genre_name, vote_average, vote_count,
+  CAST(rank() OVER (PARTITION BY date ORDER BY vote_average DESC) AS INTEGER) AS rank
+FROM s
+"""
+
+RATING_AT_RELEASE_SQL = f"""
+WITH s AS ({Q.cumulative_sql(Q.tag_rows_sql(T.GENRES, f"({Q.MEASURED_FILMS_SQL})", "day, votes, rating"), T.GENRES.names)}),
+l AS (SELECT DISTINCT id, genre_id, genre_name, day FROM ({_LATEST_GENRES}) WHERE day IS NOT NULL)
+SELECT l.id, l.genre_id, l.genre_name, l.day AS release_day,
+  s.vote_count AS prior_vote_count, s.vote_average AS prior_vote_average
+FROM l LEFT JOIN s ON s.genre_id = l.genre_id AND s.genre_name = l.genre_name
+  AND s.date = CAST(strftime(l.day - INTERVAL 1 DAY, '%Y%m%d') AS INTEGER)
+"""
