@@ -46,7 +46,7 @@ def _valid_json(c: str) -> str:
 
 def tag_status_sql(source: TagSource, c: str | None = None) -> str:
     """'none', 'valid' or 'invalid' for a tag cell, as ``parse_tags`` decides."""
-    c = c or source.column
+    c = c or f'"{source.column}"'
     v = _valid_json(c)
     checks = ["json_type(e) = 'OBJECT'"]
     for f in source.fields:
@@ -92,7 +92,7 @@ def tag_fields_sql(source: TagSource, e: str = "e") -> str:
 
 def tag_rows_sql(source: TagSource, table: str, keep: str, distinct: bool = False) -> str:
     """One row per valid tag element of each row of ``table``, with ``keep``."""
-    v = _valid_json(source.column)
+    v = _valid_json(f'"{source.column}"')
     elements = f"json_extract({v}, '$[*]')"
     if distinct:
         elements = f"list_distinct({elements})"

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagtrends.functions import sql as Q
 from tagtrends.functions import tags as T
 from tagtrends.functions.tags import is_array_of_objects
 from tagtrends.functions.text import (
@@ -207,3 +208,113 @@ def film_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         changed.alias("changed"),
         gain.alias("vote_gain"),
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) --
+
+FILM_TYPED_VIEW_SQL = f"""
+SELECT {Q.whole_sql('id')} AS id, {Q.day_sql('release_date')} AS release_day,
+  {Q.decimal_sql('vote_count')} AS vote_count, {Q.decimal_sql('vote_average')} AS vote_average,
+  {Q.decimal_sql('popularity')} AS popularity, {Q.whole_sql('budget')} AS budget,
+  {Q.whole_sql('revenue')} AS revenue, {Q.whole_sql('runtime')} AS runtime, exported_at
+FROM films
+"""
+
+_BLANK = r"'^\s*$'"
+
+INGEST_VALIDATION_SQL = f"""
+WITH r AS (
+  SELECT id, exported_at, [
+    CASE WHEN genres IS NOT NULL AND {Q.tag_status_sql(STRICT_GENRES)} = 'invalid' THEN 'bad_genres' END,
+    CASE WHEN release_date IS NULL OR regexp_matches(release_date, {_BLANK}) THEN 'missing_release_date' END,
+    CASE WHEN release_date IS NOT NULL AND NOT regexp_matches(release_date, {_BLANK})
+      AND {Q.day_sql('release_date')} IS NULL THEN 'bad_release_date' END,
+    CASE WHEN vote_count IS NULL THEN 'missing_votes' END,
+    CASE WHEN vote_count IS NOT NULL AND NOT coalesce({Q.whole_sql('vote_count')} >= 0, false) THEN 'bad_vote_count' END,
+    CASE WHEN vote_average IS NOT NULL AND NOT coalesce({Q.decimal_sql('vote_average')} BETWEEN 0 AND 10, false)
+      THEN 'bad_vote_average' END
+  ] AS checks FROM films)
+SELECT id, exported_at, list_sort(list_filter(checks, lambda x: x IS NOT NULL)) AS reasons,
+  len(list_filter(checks, lambda x: x IS NOT NULL)) = 0 AS accepted
+FROM r
+"""
+
+
+def _format_ok_sql(name: str) -> str | None:
+    if name in JSON_COLUMNS:
+        v = f"(CASE WHEN json_valid({name}) THEN {name} END)"
+        return (
+            f"(json_type({v}) = 'ARRAY' AND coalesce(list_bool_and(list_transform("
+            f"json_extract({v}, '$[*]'), lambda e: json_type(e) = 'OBJECT')), true))"
+        )
+    if name == "release_date":
+        return f"({Q.day_sql(name)} IS NOT NULL)"
+    if name in WHOLE_COLUMNS:
+        return f"({Q.whole_sql(name)} >= 0)"
+    if name == "popularity":
+        return f"({Q.decimal_sql(name)} >= 0)"
+    if name == "vote_average":
+        return f"({Q.decimal_sql(name)} BETWEEN 0 AND 10)"
+    if name == "id":
+        return f"({Q.whole_sql(name)} IS NOT NULL)"
+    return None
+
+
+def _profile_sql(name: str) -> str:
+    ok = _format_ok_sql(name)
+    blank = f"regexp_matches({name}, {_BLANK})"
+    invalid = (
+        "0" if ok is None else f"count(*) FILTER (WHERE {name} IS NOT NULL AND NOT {blank} AND NOT coalesce({ok}, false))"
+    )
+    return (
+        f"SELECT '{name}' AS column, count(*) AS rows, count(*) FILTER (WHERE {name} IS NULL) AS nulls, "
+        f"count(*) FILTER (WHERE {name} IS NOT NULL AND {blank}) AS blank, CAST({invalid} AS BIGINT) AS invalid FROM films"
+    )
+
+
+DATA_QUALITY_SQL = "\nUNION ALL\n".join(_profile_sql(c) for c in FILM_COLUMNS)
+
+VERSION_HISTORY_SQL = f"""
+SELECT id, count(*) AS records, count(DISTINCT exported_at) AS versions,
+  min(exported_at) AS first_export, max(exported_at) AS last_export,
+  first(votes ORDER BY exported_at) AS first_votes, first(votes ORDER BY exported_at DESC) AS last_votes,
+  count(DISTINCT day) AS release_days
+FROM ({Q.MEASURED_FILMS_SQL}) GROUP BY id
+"""
+
+REPEATED_DELIVERIES_SQL = """
+SELECT id, exported_at, min(source_file) AS source_file, count(*) AS copies
+FROM films GROUP BY id, exported_at HAVING count(*) >= 2
+"""
+
+EXPORT_FILE_SUMMARY_SQL = """
+SELECT source_file, count(*) AS records, count(DISTINCT id) AS films,
+  min(exported_at) AS first_export, max(exported_at) AS last_export
+FROM films GROUP BY source_file
+"""
+
+CATALOGUE_GROWTH_SQL = """
+WITH m AS (SELECT id, date_trunc('month', exported_at) AS m FROM films),
+firsts AS (SELECT min(m) AS m FROM m GROUP BY id),
+cal AS (SELECT unnest(generate_series((SELECT min(m) FROM m), (SELECT max(m) FROM m), INTERVAL 1 MONTH)) AS m),
+n AS (SELECT m, count(*) AS new_films FROM firsts GROUP BY m),
+r AS (SELECT m, count(*) AS records FROM m GROUP BY m)
+SELECT CAST(strftime(cal.m, '%Y%m') AS INTEGER) AS month, coalesce(n.new_films, 0) AS new_films,
+  CAST(sum(coalesce(n.new_films, 0)) OVER (ORDER BY cal.m) AS BIGINT) AS total_films,
+  coalesce(r.records, 0) AS records
+FROM cal LEFT JOIN n USING (m) LEFT JOIN r USING (m)
+"""
+
+_CHANGED_SQL = ", ".join(
+    f"CASE WHEN p.exported_at IS NULL OR v.{c} IS DISTINCT FROM p.{c} THEN '{c}' END" for c in FILM_COLUMNS
+)
+
+CHANGE_FEED_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (id, exported_at) * FROM films),
+s AS (SELECT v.*, lag(exported_at) OVER (PARTITION BY id ORDER BY exported_at) AS prev_at FROM v)
+SELECT v.id, v.exported_at, v.prev_at AS prev_exported_at,
+  list_sort(list_filter([{_CHANGED_SQL}], lambda x: x IS NOT NULL)) AS changed,
+  {Q.decimal_sql('v.vote_count')} - {Q.decimal_sql('p.vote_count')} AS vote_gain
+FROM s v LEFT JOIN films p ON p.id = v.id AND p.exported_at = v.prev_at
+QUALIFY row_number() OVER (PARTITION BY v.id, v.exported_at) = 1
+"""
