@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtrends.functions import sql as Q
 from tagtrends.functions import tags as T
 from tagtrends.operators.tags import with_tags
 from tagtrends.plans.films import latest_records, read_films, with_measures
@@ -80,3 +81,14 @@ def film_sample_by_genre(
     buckets = 1 << 40
     u = F.pmod(F.xxhash64(F.lit(seed), "genre_id", "id"), F.lit(buckets)) / F.lit(float(buckets))
     return pairs.filter(u < fraction)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) --
+
+TOP_KEYWORDS_SQL = f"""
+WITH k AS (
+  SELECT DISTINCT rid, keyword_id
+  FROM ({Q.tag_rows_sql(T.KEYWORDS, "(SELECT row_number() OVER () AS rid, keywords FROM films)", "rid")}))
+SELECT keyword_id, count(*) AS estimate FROM k GROUP BY keyword_id
+ORDER BY estimate DESC, keyword_id LIMIT 20
+"""

@@ -10,11 +10,21 @@ from pyspark.sql import functions as F
 from tagtrends.plans.films import FILM_COLUMNS
 
 
-def _as_uri_prefix(root: str) -> str:
-    """``root`` as the prefix Spark reports in ``_metadata.file_path``."""
-    if "://" in root or root.startswith("file:"):
+def _root_marker(root: str) -> str:
+    """The text that precedes a file's relative path in its decoded full path."""
+    if "://" in root:
         return root.rstrip("/") + "/"
-    return "file://" + os.path.abspath(root).rstrip("/") + "/"
+    if root.startswith("file:"):
+        root = root[len("file:") :]
+    return os.path.abspath(root).rstrip("/") + "/"
+
+
+def relative_path(file_path, root: str):
+    """A file's path relative to ``root``, from Spark's percent-encoded file URI."""
+    decoded = F.url_decode(F.regexp_replace(file_path, r"\+", "%2B"))
+    marker = _root_marker(root)
+    # The root appears once, before the relative part; keep what follows it.
+    return F.when(F.locate(marker, decoded) > 0, F.substring_index(decoded, marker, -1)).otherwise(decoded)
 
 
 def read_csv_text(
@@ -49,13 +59,10 @@ def read_film_exports(spark: SparkSession, root: str) -> DataFrame:
     timestamp and ``source_file`` as the file's path relative to ``root``.
     """
     raw = read_csv_text(spark, root, recursive=True, multiline=True)
-    prefix = _as_uri_prefix(root)
-    path = F.col("_metadata.file_path")
-    relative = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
     return raw.select(
         *[F.col(c) for c in FILM_COLUMNS],
         F.col("exported_at").cast("timestamp_ntz").alias("exported_at"),
-        F.url_decode(relative).alias("source_file"),
+        relative_path(F.col("_metadata.file_path"), root).alias("source_file"),
     )
 
 
