@@ -35,7 +35,10 @@ def read_csv_text(
 ) -> DataFrame:
     """CSV files with a header, every column read as text.
 
-    Quotes inside quoted cells are doubled; an unquoted empty cell is NULL.
+    Quotes inside quoted cells are doubled; an unquoted empty cell is NULL
+    while a quoted empty cell stays an empty string (the NULL marker is set
+    to a NUL character, which never occurs in text, so that Spark does not
+    turn ``""`` into NULL).
     ``recursive`` descends into sub-folders (folder names never become
     columns); ``multiline`` keeps line breaks inside quoted cells, at the
     cost of reading each file in one task.
@@ -48,6 +51,7 @@ def read_csv_text(
         .option("recursiveFileLookup", recursive)
         .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
+        .option("nullValue", "\u0000")
     )
     return reader.csv(path)
 
