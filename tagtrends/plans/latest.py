@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from tagtrends.functions import sql as Q
 from tagtrends.functions import tags as T
@@ -21,6 +23,11 @@ from tagtrends.plans.films import latest_records, read_films, read_table, with_m
 from tagtrends.plans.ratings import genre_ratings, tagged_rows
 
 
+@pandas_udf("string")
+def _fold_titles(titles: pd.Series) -> pd.Series:
+    return titles.map(lambda t: None if t is None else " ".join(t.split()).casefold())
+
+
 def distinct_tag_rows(
     films: DataFrame, source: T.TagSource, keep: Sequence[str], name: str = "_tags"
 ) -> DataFrame:
@@ -391,3 +398,21 @@ SELECT l.id, l.genre_id, l.genre_name, l.day AS release_day,
 FROM l LEFT JOIN s ON s.genre_id = l.genre_id AND s.genre_name = l.genre_name
   AND s.date = CAST(strftime(l.day - INTERVAL 1 DAY, '%Y%m%d') AS INTEGER)
 """
+
+
+def title_key(title):
+    """Trimmed title with inner white space collapsed and Unicode full case folding.
+
+    Spark has no built-in full case folding (``lower(upper(x))`` differs
+    from it, for instance on a Greek final sigma), so this one step runs as an
+    Arrow-batched pandas function; everything around it stays in Spark.
+    """
+    return _fold_titles(title)
+
+
+def title_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of distinct films sharing a normalised title and release year."""
+    latest = latest_films(spark, tables_dir).filter(F.col("title").isNotNull() & F.col("day").isNotNull())
+    keyed = latest.select("id", title_key(F.col("title")).alias("title_key"), F.year("day").alias("year"))
+    groups = keyed.groupBy("title_key", "year").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+    return groups.withColumn("films", F.size("ids").cast("bigint")).filter(F.col("films") >= 2)
