@@ -23,8 +23,7 @@ from tagtrends.plans.films import latest_records, read_films, read_table, with_m
 from tagtrends.plans.ratings import genre_ratings, tagged_rows
 
 
-@pandas_udf("string")
-def _fold_titles(titles: pd.Series) -> pd.Series:
+def _fold(titles: pd.Series) -> pd.Series:
     return titles.map(lambda t: None if t is None else " ".join(t.split()).casefold())
 
 
@@ -407,7 +406,7 @@ def title_key(title):
     from it, for instance on a Greek final sigma), so this one step runs as an
     Arrow-batched pandas function; everything around it stays in Spark.
     """
-    return _fold_titles(title)
+    return pandas_udf(_fold, "string")(title)
 
 
 def title_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
