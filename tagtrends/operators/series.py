@@ -142,10 +142,18 @@ def running_segments(daily: DataFrame, keys: Sequence[str], day: str, end: Colum
 
     ``_from`` is the release day, ``_to`` the day before the key's next
     release day (or ``end``), ``_cw``/``_cvw`` the running exact sums.
+
+    The per-day sums are small next to what is filled from them, so adaptive
+    execution would merge their shuffle into very few partitions and leave
+    the filling to one or two tasks.  Partitioning them by key into the
+    session's shuffle partition count (a fixed-count repartition, which
+    adaptive execution keeps) spreads the filling over the cluster; the
+    window reuses that partitioning, so no shuffle is added.
     """
+    parts = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_day = Window.partitionBy(*keys).orderBy(day)
     running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.select(
+    return daily.repartition(parts, *keys).select(
         *keys,
         F.col(day).alias("_from"),
         F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), end).alias("_to"),
@@ -155,14 +163,21 @@ def running_segments(daily: DataFrame, keys: Sequence[str], day: str, end: Colum
 
 
 def cumulate_days(daily: DataFrame, keys: Sequence[str], day: str, end: Column) -> DataFrame:
-    """Running sums over ``daily_totals`` rows, filled to one row per day."""
-    segments = running_segments(daily, keys, day, end)
-    filled = segments.select(
+    """Running sums over ``daily_totals`` rows, filled to one row per day.
+
+    The two measures are computed once per segment, before the explosion
+    repeats them on every day of the segment.
+    """
+    segments = running_segments(daily, keys, day, end).select(
         *keys,
-        F.explode(F.sequence("_from", "_to")).alias("_day"),
+        "_from",
+        "_to",
         F.col("_cw").cast("double").alias("vote_count"),
         mean_rating("_cvw", "_cw").alias("vote_average"),
     )
+    filled = segments.select(
+        *keys, F.explode(F.sequence("_from", "_to")).alias("_day"), "vote_count", "vote_average"
+    )
     dated = filled.withColumn("date", date_key("_day"))
     return dated.select(
         "date",
