@@ -228,10 +228,15 @@ def fill_days(rows: DataFrame, day: str = "day", horizon: Column | None = None)
     The expand-first form of the series: its output is *rows x days*, so it is
     meant for inspection and for testing the aggregate-first plan, not for
     feeding large aggregations.  ``date`` replaces ``day`` as yyyyMMdd.
+
+    The rows are spread over the shuffle partitions before the expansion:
+    a small input can sit in one scan partition, and its expansion would
+    then run as one task.
     """
     end = latest_day(rows, day) if horizon is None else horizon
     others = [c for c in rows.columns if c != day]
-    exploded = rows.select(*others, F.explode(F.sequence(F.col(day), end)).alias("_d"))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    exploded = rows.repartition(parts).select(*others, F.explode(F.sequence(F.col(day), end)).alias("_d"))
     return exploded.select(*others, date_key("_d").alias("date"))
 
 
