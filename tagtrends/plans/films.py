@@ -44,8 +44,19 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A Parquet table ``<tables_dir>/<name>.parquet``.
+
+    A small table can arrive as fewer scan splits than the cluster has
+    cores (one row group is one split), which would leave the JSON parsing
+    and typing of every row to a task or two.  Such a table is spread
+    evenly first; a large table, whose scan already has more splits than
+    cores, is returned as it is, so its plan gains no shuffle.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_films(spark: SparkSession, tables_dir: str) -> DataFrame:
