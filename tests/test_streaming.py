@@ -46,3 +46,23 @@ def test_streamed_latest_state_equals_batch_merge(spark, data_dir, scratch):
     got = S.read_latest_state(spark, os.path.join(scratch, "state"))
     want = merge_latest(None, films)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_changelog_snapshots_keep_reads_exact(spark, scratch):
+    from tagtrends.streaming.changelog import Changelog
+
+    log = Changelog(os.path.join(scratch, "log"), ["k"], snapshot_every=2)
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 3)],
+        [("b", 4), ("a", 4)],
+        [("c", 5)],
+    ]
+    for i, rows in enumerate(batches):
+        log.write(spark.createDataFrame(rows, "k string, v int"), i)
+    log.write(spark.createDataFrame(batches[2], "k string, v int"), 2)  # a replayed batch
+    assert sorted(map(tuple, log.read(spark).collect())) == [("a", 4), ("b", 4), ("c", 5)]
+    assert sorted(map(tuple, log.read(spark, 2).collect())) == [("a", 2), ("b", 1), ("c", 3)]
+    assert sorted(map(tuple, log.read(spark, 1).collect())) == [("a", 2), ("b", 1)]
+    assert os.path.isdir(os.path.join(scratch, "log", "_snapshots", "upto=2"))
