@@ -2,7 +2,7 @@
 
 import re
 
-from tagtrends.plans import credits, latest, ratings, records
+from tagtrends.plans import credits, latest, ratings, records, similar
 
 
 def _plan(df) -> str:
@@ -42,3 +42,14 @@ def test_no_python_in_record_and_credit_queries(spark, data_dir):
     for q in (records.film_change_feed, records.data_quality_profile, credits.person_cumulative_rating, credits.director_rating):
         plan = _plan(q(spark, tables))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, q.__name__
+
+
+def test_keyword_neighbours_limit_groups_before_the_shuffle(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    plan = _plan(similar.similar_films(spark, tables))
+    # Subset members, per-film rare candidates and the final ranking are all
+    # cut down per task before their shuffles.
+    assert plan.count("WindowGroupLimit") >= 6
+    assert "dense_rank" in plan and "Partial" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
