@@ -18,6 +18,8 @@ SLICE_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# Lower-case ASCII letters; punctuation and control characters divide words.
+FOLDED = np.array([b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,7 +38,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)), offsets
 
 
-def _hash_slice(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_slice(data: np.ndarray, row_starts: np.ndarray, prefix: int) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of ``data`` and each word's first byte; a row start also starts a word."""
     solid = ~_SPACE[data]
     opens = solid.copy()
@@ -45,28 +47,37 @@ def _hash_slice(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, n
     opens[inner] = solid[inner]
     starts = np.flatnonzero(opens)
     if not len(starts):
-        return np.zeros(0, np.uint64), starts
+        return np.zeros((1 + (prefix > 0), 0), np.uint64), starts
     first = starts[0]
     widths = np.diff(np.append(starts, len(data)))
     place = np.arange(first, len(data)) - np.repeat(starts, widths)
     powers = np.cumprod(np.full(int(widths.max()), _BASE, dtype=np.uint64))
     terms = (data[first:].astype(np.uint64) + np.uint64(1)) * powers[place]
     terms[~solid[first:]] = 0
-    return mix(np.add.reduceat(terms, starts - first)), starts
+    sums = [np.add.reduceat(terms, starts - first)]
+    if prefix:
+        terms[place >= prefix] = 0
+        sums.append(np.add.reduceat(terms, starts - first) + np.uint64(1))
+    return mix(np.stack(sums)), starts
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_hashes(
+    texts: pa.Array, letters: np.ndarray | None = None, prefix: int = 0
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yields ``(first_row, hashes, offsets)`` for consecutive groups of rows.
 
-    ``hashes[offsets[i]:offsets[i + 1]]`` are the words of row
-    ``first_row + i`` in order.  A group holds about ``SLICE_BYTES`` of text,
-    or one longer row; rows are never divided.
+    ``hashes[0, offsets[i]:offsets[i + 1]]`` are the words of row
+    ``first_row + i`` in order; with ``prefix``, ``hashes[1]`` has the hashes
+    of each word's first ``prefix`` bytes.  ``letters`` maps every byte to
+    the one that counts in its place, such as :data:`FOLDED`.  A group holds
+    about ``SLICE_BYTES`` of text, or one longer row; rows are never divided.
     """
     data, offsets = text_bytes(texts)
     row, rows = 0, len(offsets) - 1
     while row < rows:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
         base = offsets[row]
-        hashes, starts = _hash_slice(data[base : offsets[end]], offsets[row:end] - base)
+        part = data[base : offsets[end]]
+        hashes, starts = _hash_slice(part if letters is None else letters[part], offsets[row:end] - base, prefix)
         yield row, hashes, np.searchsorted(starts, offsets[row : end + 1] - base)
         row = end
