@@ -81,3 +81,21 @@ def word_hashes(
         hashes, starts = _hash_slice(part if letters is None else letters[part], offsets[row:end] - base, prefix)
         yield row, hashes, np.searchsorted(starts, offsets[row : end + 1] - base)
         row = end
+
+
+def padded_buckets(
+    texts: pa.Array, buckets: int, tail: int, letters: np.ndarray | None = None, prefix: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per group of rows: the buckets of their words and the rows' offsets.
+
+    Buckets go from 0 to ``buckets`` - 1; each row ends with ``tail`` times the
+    padding bucket ``buckets``, so that a window around a word never mixes
+    two texts and a text without words still has a place.  With ``prefix`` a
+    second row of buckets stands for the words' first bytes.
+    """
+    for _, hashes, offsets in word_hashes(texts, letters, prefix):
+        counts = np.diff(offsets)
+        padded = np.concatenate([[0], np.cumsum(counts + tail)])
+        ids = np.full((len(hashes), padded[-1]), buckets, dtype=np.int32)
+        ids[:, np.arange(hashes.shape[1]) + np.repeat(np.arange(len(counts)) * tail, counts)] = hashes % np.uint64(buckets)
+        yield ids, padded
