@@ -112,39 +112,48 @@ def attach(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     return join_small(rows, named, F.col("_source").eqNullSafe(F.col("_owner"))).drop("_owner")
 
 
-def mix_copies(
+def hash_point(key: str) -> Column:
+    """A row's place in the hash space."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - DIGIT_BITS * LEVELS)
+
+
+def mix_budgets(
     df: DataFrame,
     key: str,
     source: str,
     size: Column,
     weights: tuple[float, ...] = WEIGHTS,
     max_repeats: int = MAX_REPEATS,
-) -> DataFrame:
-    """One row per row of ``df``: its key, ``size``, ``source_size``, ``target`` and ``copies``.
+) -> tuple[DataFrame, DataFrame]:
+    """The rows' keys, sources, sizes and points, and one row per source with its share of the mix."""
+    sized = cut(df.select(F.col(key).alias("_key"), F.col(source).alias("_source"), size.alias("_size"), hash_point(key).alias("_point")))
+    return sized, hash_thresholds(sized, cut(source_targets(sized, weights, max_repeats)))
+
+
+def copies_taken(point: Column) -> Column:
+    """How often the mix takes a row with its source's budget, from 0 to ``max_repeats``."""
+    return F.col("copies") + (point < F.col("threshold")).cast("long")
 
-    ``copies`` says how often the mix takes the row, from 0 to
-    ``max_repeats``.  Rows with equal keys are taken equally often.
+
+def mix(df: DataFrame, key: str, source: str, size: Column) -> DataFrame:
+    """The rows of ``df`` that the mix takes, each as often as it takes them.
+
+    Only the table of sources is joined to the rows, so texts stay in place.
     """
-    sized = cut(
-        df.select(
-            F.col(key).alias("_key"),
-            F.col(source).alias("_source"),
-            size.alias("_size"),
-            F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - DIGIT_BITS * LEVELS).alias("_point"),
-        )
-    )
-    budgets = hash_thresholds(sized, cut(source_targets(sized, weights, max_repeats)))
-    return attach(sized, budgets).select(
-        F.col("_key").alias(key),
-        F.col("_size").alias("size"),
-        "source_size",
-        "target",
-        (F.col("copies") + (F.col("_point") < F.col("threshold")).cast("long")).alias("copies"),
-    )
+    _, budgets = mix_budgets(df, key, source, size)
+    taken = F.sequence(F.lit(1).cast("long"), copies_taken(hash_point(key)))
+    chosen = attach(df.withColumn("_source", F.col(source)), budgets).filter(copies_taken(hash_point(key)) > 0)
+    return chosen.withColumn("_copy", F.explode(taken)).select(*df.columns)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes, repeats counted."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    mix = mix_copies(documents, "doc_id", "source", word_count("text"))
-    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    sized, budgets = mix_budgets(documents, "doc_id", "source", word_count("text"))
+    return attach(sized, budgets).select(
+        F.col("_key").alias("doc_id"),
+        F.col("_size").alias("size"),
+        "source_size",
+        "target",
+        (copies_taken(F.col("_point")) * F.col("_size")).alias("taken"),
+    )
