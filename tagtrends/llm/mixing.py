@@ -103,7 +103,8 @@ def hash_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
             found = found.drop("_last")
     # The last bucket holds a document or few: in if that comes closer.
     closer = (F.col("_open") > 0) & (F.col("_last") <= 2 * F.col("_open"))
-    return found.withColumn("threshold", F.col("threshold") + F.when(closer, 1).otherwise(0)).drop("_open", "_last")
+    threshold = F.when(F.col("rest") > 0, F.col("threshold") + F.when(closer, 1).otherwise(0)).otherwise(0)
+    return found.withColumn("threshold", threshold).drop("_open", "_last")
 
 
 def attach(rows: DataFrame, per_source: DataFrame) -> DataFrame:
@@ -141,9 +142,10 @@ def mix(df: DataFrame, key: str, source: str, size: Column) -> DataFrame:
     Only the table of sources is joined to the rows, so texts stay in place.
     """
     _, budgets = mix_budgets(df, key, source, size)
-    taken = F.sequence(F.lit(1).cast("long"), copies_taken(hash_point(key)))
-    chosen = attach(df.withColumn("_source", F.col(source)), budgets).filter(copies_taken(hash_point(key)) > 0)
-    return chosen.withColumn("_copy", F.explode(taken)).select(*df.columns)
+    rows = df.select(F.struct("*").alias("_row"), F.col(source).alias("_source"), hash_point(key).alias("_point"))
+    taken = F.sequence(F.lit(1).cast("long"), copies_taken(F.col("_point")))
+    chosen = attach(rows, budgets).filter(copies_taken(F.col("_point")) > 0)
+    return chosen.select("_row", F.explode(taken)).select("_row.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -167,9 +167,10 @@ def rule_spans(text: Column, rule: Rule, place: int) -> Column:
 
 def find_secrets(df: DataFrame, key: str, text: str, rules: tuple[Rule, ...] = RULES, out: str = "secrets") -> DataFrame:
     """Adds ``out``: the spans of all rules by start, then in order of the rules."""
-    tried = cut(candidates(df, key, text, rules)).withColumnRenamed("_key", "_candidate")
-    joined = join_small(df, tried, F.col(key) == F.col("_candidate"), "left")
-    words = F.coalesce(F.col(text), F.lit(""))
+    tried = cut(candidates(df, key, text, rules))
+    rows = df.select(F.struct("*").alias("_row"), F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    joined = join_small(rows, tried, "_key", "left")
+    words = F.col("_text")
     found = []
     for place, rule in enumerate(rules):
         if trigram_choices(rule.pattern):
@@ -177,7 +178,8 @@ def find_secrets(df: DataFrame, key: str, text: str, rules: tuple[Rule, ...] = R
         else:
             worthwhile = words.rlike(rule.pattern)
         found.append(F.when(worthwhile, rule_spans(words, rule, place)))
-    return joined.withColumn(out, F.array_sort(F.flatten(F.array_compact(F.array(*found))))).drop("_candidate", "_kinds")
+    spans = F.array_sort(F.flatten(F.array_compact(F.array(*found))))
+    return joined.select("_row", spans.alias("_spans")).select("_row.*", "_spans").drop(out).withColumnRenamed("_spans", out)
 
 
 def redact(text: str, spans: str) -> Column:
