@@ -23,9 +23,9 @@ from tagtrends.operators.lineage import checkpoint_dir, cut
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose toxicity score reaches their language's threshold."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    score = toxicity.toxicity_score(spark, model, "text")
-    kept = docs.withColumn("_score", score).filter(F.col("_score") < toxicity.language_threshold(model, "lang"))
-    return kept.select(*docs.columns)
+    limit = toxicity.language_threshold(model, "lang")
+    scored = docs.select(F.struct("*").alias("row"), toxicity.toxicity_score(spark, model, "text").alias("score"), limit.alias("limit"))
+    return scored.filter("score < limit").select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,11 +36,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces secrets inside the texts; documents without any stay as they are."""
-    found = secrets.find_secrets(docs, "doc_id", "text", out="_secrets").withColumn("_clean", secrets.redact("text", "_secrets"))
-    changed = F.size("_secrets") > 0
-    return found.withColumns(
-        {"text": F.col("_clean"), "n_chars": F.when(changed, F.length("_clean").cast("long")).otherwise(F.col("n_chars"))}
-    ).select(*docs.columns)
+    found = secrets.find_secrets(docs, "doc_id", "text", out="_secrets").withColumn("text", secrets.redact("text", "_secrets"))
+    length = F.when(F.size("_secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return found.withColumn("n_chars", length).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
