@@ -21,10 +21,11 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tagtrends", description="Publish the daily cumulative genre rating.")
     parser.add_argument("input", help="folder of film export CSV files (nested folders included)")
     parser.add_argument("output", help="folder of the year-partitioned Parquet table")
-    parser.add_argument("table", help="catalog table name")
+    parser.add_argument("table", help="catalog table name, optionally after its database: db.table")
     parser.add_argument("--max-files", type=int, default=1, help="data files per year folder (default 1)")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("genre-rating").getOrCreate()
+    # Without a lasting catalog the table's name would end with this process.
+    spark = SparkSession.builder.appName("genre-rating").enableHiveSupport().getOrCreate()
     print(json.dumps(rating_job(spark, args.input, args.output, args.table, args.max_files)))
 
 

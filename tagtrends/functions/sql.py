@@ -36,10 +36,6 @@ def whole_sql(c: str) -> str:
     return f"(CASE WHEN regexp_matches({c}, '{_WHOLE}') THEN TRY_CAST(regexp_extract({c}, '{_WHOLE}', 1) AS BIGINT) END)"
 
 
-def exact_sql(c: str) -> str:
-    return f"TRY_CAST({c} AS DECIMAL(18,6))"
-
-
 def _valid_json(c: str) -> str:
     return f"(CASE WHEN json_valid({c}) THEN {c} END)"
 
@@ -50,17 +46,17 @@ def tag_status_sql(source: TagSource, c: str | None = None) -> str:
     v = _valid_json(c)
     checks = ["json_type(e) = 'OBJECT'"]
     for f in source.fields:
-        if not f.required:
-            continue
         path = f"'$.\"{f.key}\"'"
-        if f.dtype in ("int", "bigint"):
-            checks.append(f"json_type(e, {path}) IN ('UBIGINT', 'BIGINT')")
-            if f.dtype == "int":
-                checks.append(
-                    f"TRY_CAST(json_extract_string(e, {path}) AS BIGINT) BETWEEN -2147483648 AND 2147483647"
-                )
+        if f.dtype == "string":
+            right = f"json_type(e, {path}) = 'VARCHAR'"
         else:
-            checks.append(f"json_type(e, {path}) = 'VARCHAR'")
+            width = "INTEGER" if f.dtype == "int" else "BIGINT"
+            right = (
+                f"json_type(e, {path}) IN ('UBIGINT', 'BIGINT') "
+                f"AND TRY_CAST(json_extract_string(e, {path}) AS {width}) IS NOT NULL"
+            )
+        missing = "" if f.required else f" OR coalesce(json_type(e, {path}), 'NULL') = 'NULL'"
+        checks.append(f"(coalesce({right}, false){missing})")
     element = " AND ".join(checks)
     ok = (
         f"(json_type({v}) = 'ARRAY' AND coalesce(list_bool_and(list_transform("
@@ -131,7 +127,7 @@ def cumulative_sql(rows_sql: str, keys: list[str], horizon: str | None = None) -
     return f"""
 WITH tr AS ({rows_sql}),
 daily AS (
-  SELECT {k}, day, sum({exact_sql('votes')}) AS w, sum({exact_sql('votes')} * {exact_sql('rating')}) AS vw
+  SELECT {k}, day, sum(votes) AS w, sum(votes * rating) AS vw
   FROM tr WHERE day IS NOT NULL {cut} GROUP BY ALL),
 run AS (
   SELECT {k}, day,

@@ -10,10 +10,12 @@ cell.  A :class:`TagSource` names the cell and the object fields to lift;
     ``id`` key: the record simply has no tags of this kind.
 ``valid``
     a JSON array of objects whose required fields are present and typed;
-    key order, spacing and extra keys do not matter, escapes are decoded.
+    key order, spacing and extra keys do not matter, escapes are decoded;
+    fields that are not required may be missing or null.
 ``invalid``
-    anything else: truncated JSON, single quotes, quoted ids, a bare object,
-    an array of non-objects, an id beyond its integer width.
+    anything else: truncated JSON, text after the array, single quotes, quoted
+    ids, names that are not strings, a bare object, an array of non-objects,
+    an id beyond its integer width.
 
 Everything is built from ``from_json`` and higher-order array functions, so
 the parse runs in the JVM without a Python UDF.
@@ -30,9 +32,6 @@ NONE = "none"
 VALID = "valid"
 INVALID = "invalid"
 
-_INT_MIN = -(2**31)
-_INT_MAX = 2**31 - 1
-
 # JSON parse options: strict quoting, so single-quoted pseudo-JSON is invalid.
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
@@ -61,11 +60,7 @@ class TagSource:
         return [f.name for f in self.fields]
 
     def json_schema(self) -> str:
-        parts = []
-        for f in self.fields:
-            t = "bigint" if f.dtype == "int" else f.dtype
-            parts.append(f"`{f.key}`: {t}")
-        return "array<struct<" + ", ".join(parts) + ">>"
+        return "array<struct<" + ", ".join(f"`{f.key}`: variant" for f in self.fields) + ">>"
 
 
 GENRES = TagSource(
@@ -119,38 +114,52 @@ CREW = TagSource(
 )
 
 
-def _in_int_range(c: Column) -> Column:
-    return c.between(_INT_MIN, _INT_MAX)
+# JSON types, as Spark names them in a variant, that a field of each SQL type accepts.
+_JSON_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT"}
+
 
+def is_whole_array(text: Column) -> Column:
+    """True when text is one complete JSON array, with nothing but blanks around it.
+
+    Spark's JSON functions stop reading at the end of the first value.  As
+    the only field of an object the text has to be complete.
+    """
+    keys = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return F.coalesce(text.rlike(r"\]\s*$") & (F.size(keys) == 1) & F.json_array_length(text).isNotNull(), F.lit(False))
 
-def classify_tags(source: TagSource, text: Column, parsed: Column, length: Column) -> Column:
-    """The ``(status, tags)`` struct from a cell, its parse and its array length."""
+
+def classify_tags(source: TagSource, text: Column, parsed: Column, whole: Column) -> Column:
+    """The ``(status, tags)`` struct from a cell, its parse and whether it is a whole array.
+
+    A field must have its own JSON type: a number is no name, and a quoted
+    number is no id.  Only fields that are not required may be missing or null.
+    """
 
     def bad_element(e: Column) -> Column:
         cond = e.isNull()
         for f in source.fields:
-            v = e[f.key]
-            if f.required:
-                cond = cond | v.isNull()
-            if f.dtype == "int":
-                cond = cond | (v.isNotNull() & ~_in_int_range(v))
+            kind = F.coalesce(F.schema_of_variant(e[f.key]), F.lit("VOID"))
+            right = kind == _JSON_TYPES[f.dtype]
+            if f.dtype != "string":
+                right = right & F.try_variant_get(e[f.key], "$", f.dtype).isNotNull()
+            cond = cond | ~(right if f.required else right | (kind == "VOID"))
         return cond
 
-    ok = length.isNotNull() & parsed.isNotNull() & ~F.exists(parsed, bad_element)
+    ok = whole & parsed.isNotNull() & ~F.exists(parsed, bad_element)
     empty = text.isNull() | (ok & (F.size(parsed) == 0))
     if source.no_id_means_none:
         empty = empty | ~text.contains("id")
     status = F.when(empty, F.lit(NONE)).when(ok, F.lit(VALID)).otherwise(F.lit(INVALID))
 
     def lift(e: Column) -> Column:
-        return F.struct(*[e[f.key].cast(f.dtype).alias(f.name) for f in source.fields])
+        return F.struct(*[F.try_variant_get(e[f.key], "$", f.dtype).alias(f.name) for f in source.fields])
 
     tags = F.when(status == VALID, F.transform(parsed, lift))
     return F.struct(status.alias("status"), tags.alias("tags"))
 
 
 def parse_json(source: TagSource, text: Column) -> Column:
-    """The strict typed parse of a tag cell (NULL when it is not valid JSON)."""
+    """The parse of a tag cell, each field with its JSON type (NULL when it is not valid JSON)."""
     return F.from_json(text, source.json_schema(), STRICT_JSON)
 
 
@@ -162,14 +171,10 @@ def parse_tags(source: TagSource, text: Column | None = None) -> Column:
     JSON parse; :func:`tagtrends.operators.tags.with_tags` parses once.
     """
     c = F.col(source.column) if text is None else text
-    return classify_tags(source, c, parse_json(source, c), F.json_array_length(c))
+    return classify_tags(source, c, parse_json(source, c), is_whole_array(c))
 
 
 def is_array_of_objects(text: Column) -> Column:
     """True when non-null text is a JSON array whose elements are all objects."""
     parsed = F.from_json(text, "array<map<string,string>>", STRICT_JSON)
-    return (
-        F.json_array_length(text).isNotNull()
-        & parsed.isNotNull()
-        & ~F.exists(parsed, lambda e: e.isNull())
-    )
+    return is_whole_array(text) & parsed.isNotNull() & ~F.exists(parsed, lambda e: e.isNull())

@@ -8,8 +8,8 @@ The naive plan copies every tagged item onto every later day and aggregates;
 its intermediate size is *items x days*.  Here the work is ordered so that the
 big input is only ever aggregated:
 
-1. ``daily_totals``: group the tagged rows by (tag, day) into exact decimal
-   sums of votes and rating*votes.  Partial aggregation combines rows before
+1. ``daily_totals``: group the tagged rows by (tag, day) into sums of votes
+   and rating*votes.  Partial aggregation combines rows before
    the shuffle, so a hot tag or a film exported thousands of times costs no
    more shuffle than its number of distinct release days.
 2. ``cumulative_daily``: per tag, ordered by day, take running sums and the
@@ -17,9 +17,9 @@ big input is only ever aggregated:
    next release (or the horizon).  The window sorts at most one row per
    release day per tag, and the explosion only creates output rows.
 
-Sums are kept as ``decimal(38,12)`` of ``decimal(18,6)`` inputs, so they are
-exact and independent of row order; two runs over the same input give the
-same doubles bit for bit.
+Sums are doubles, like the measures, so no number of votes is too large and no
+rating too fine.  Whole votes add up exactly as far as doubles count, to 2^53;
+weighted ratings can differ in their last digits when rows come in another order.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from tagtrends.functions.text import date_key, year_of_key
 
-# Exact decimal type of one vote count or one rating.
-MEASURE_TYPE = "decimal(18,6)"
+# Parts into which the rows of one day and tag are divided for a join.
+SHARE_PARTS = 16
 
 VOTES = "votes"
 RATING = "rating"
@@ -40,12 +40,6 @@ WEIGHT_SUM = "w"
 WEIGHTED_RATING_SUM = "vw"
 
 
-def exact(c: Column | str) -> Column:
-    """A double measure as an exact decimal, NULL when it does not fit."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.try_cast(MEASURE_TYPE)
-
-
 def weighted_sums(votes: Column | str, rating: Column | str) -> list[Column]:
     """Aggregates ``w = sum(votes)`` and ``vw = sum(rating * votes)``.
 
@@ -53,7 +47,7 @@ def weighted_sums(votes: Column | str, rating: Column | str) -> list[Column]:
     record with votes but no rating adds to ``w`` only; both stay NULL while
     no record contributes.
     """
-    v, r = exact(votes), exact(rating)
+    v, r = (F.col(c) if isinstance(c, str) else c for c in (votes, rating))
     return [F.sum(v).alias(WEIGHT_SUM), F.sum(v * r).alias(WEIGHTED_RATING_SUM)]
 
 
@@ -71,7 +65,7 @@ def daily_totals(
     votes: str = VOTES,
     rating: str = RATING,
 ) -> DataFrame:
-    """One row per (keys, day) with the exact sums ``w`` and ``vw``."""
+    """One row per (keys, day) with the sums ``w`` and ``vw``."""
     return rows.groupBy(*keys, day).agg(*weighted_sums(votes, rating))
 
 
@@ -141,7 +135,7 @@ def running_segments(daily: DataFrame, keys: Sequence[str], day: str, end: Colum
     """Per key and release day: the running sums and the day range they hold.
 
     ``_from`` is the release day, ``_to`` the day before the key's next
-    release day (or ``end``), ``_cw``/``_cvw`` the running exact sums.
+    release day (or ``end``), ``_cw``/``_cvw`` the running sums.
 
     The per-day sums are small next to what is filled from them, so adaptive
     execution would merge their shuffle into very few partitions and leave
@@ -249,19 +243,21 @@ def share_of_total(
     """Each row's share of its (day, keys) group's total votes.
 
     Group totals come from a partially aggregated ``groupBy`` joined back on
-    the group key, rather than an unordered window: a window would put every
-    row of a hot (day, tag) group into one task, while the aggregate combines
-    before the shuffle and adaptive execution can split a skewed join side.
+    the group key, rather than an unordered window, which would put every row
+    of a busy (day, tag) group into one task.  For the join each group is
+    divided into SHARE_PARTS parts by a hash of its rows, with a copy of the
+    total for each, so a busy group is spread over as many tasks.
     Rows with NULL votes keep their row with a NULL share.
     """
     group = [day, *keys]
-    totals = rows.groupBy(*group).agg(F.sum(exact(votes)).alias("_total"))
-    total = F.col("_total").cast("double")
-    votes_d = exact(votes).cast("double")
-    return rows.join(totals, group).select(
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SHARE_PARTS - 1)))
+    totals = rows.groupBy(*group).agg(F.sum(votes).alias("_total")).withColumn("_part", parts)
+    spread = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(SHARE_PARTS)).cast("int"))
+    total = F.col("_total")
+    return spread.join(totals, [*group, "_part"]).select(
         date_key(day).alias("date"),
         *keys,
         F.col(votes).alias("vote_count"),
         total.alias("total"),
-        F.try_divide(votes_d, F.when(total != 0, total)).alias("share"),
+        F.try_divide(F.col(votes), F.when(total != 0, total)).alias("share"),
     )

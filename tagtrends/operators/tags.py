@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tagtrends.functions.tags import INVALID, VALID, TagSource, classify_tags, parse_json
+from tagtrends.functions.tags import INVALID, VALID, TagSource, classify_tags, is_whole_array, parse_json
 
 _PARSED = "_tags"
 
@@ -20,8 +20,8 @@ def with_tags(df: DataFrame, source: TagSource, name: str = _PARSED) -> DataFram
     several times by the classification.
     """
     text = F.col(source.column)
-    pj, pl = f"{name}_json", f"{name}_len"
-    staged = df.withColumns({pj: parse_json(source, text), pl: F.json_array_length(text)})
+    pj, pl = f"{name}_json", f"{name}_whole"
+    staged = df.withColumns({pj: parse_json(source, text), pl: is_whole_array(text)})
     classified = staged.withColumn(name, classify_tags(source, text, F.col(pj), F.col(pl)))
     return classified.drop(pj, pl)
 

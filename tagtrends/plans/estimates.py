@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tagtrends.functions import sql as Q
 from tagtrends.functions import tags as T
 from tagtrends.operators.tags import with_tags
-from tagtrends.plans.films import latest_records, read_films, with_measures
-from tagtrends.plans.latest import distinct_tag_rows
+from tagtrends.plans.films import latest_films, read_films, with_measures
+from tagtrends.plans.latest import distinct_tag_pairs, distinct_tag_rows
 
 
 def approx_distinct_keywords(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -21,8 +21,7 @@ def approx_distinct_keywords(spark: SparkSession, tables_dir: str, rsd: float =
     """
     films = with_measures(read_films(spark, tables_dir)).filter(F.col("day").isNotNull())
     films = films.select("day", "genres", "keywords")
-    genre_rows = distinct_tag_rows(films, T.GENRES, ["day", "keywords"], "_g")
-    pairs = distinct_tag_rows(genre_rows, T.KEYWORDS, ["day", *T.GENRES.names], "_k")
+    pairs = distinct_tag_pairs(films, T.GENRES, T.KEYWORDS, ["day"])
     return pairs.groupBy(F.year("day").alias("year"), *T.GENRES.names).agg(
         F.approx_count_distinct("keyword_id", rsd).alias("keywords")
     )
@@ -37,7 +36,7 @@ def approx_rating_quantiles(
     rating.  ``percentile_approx`` returns actual ratings whose rank error
     is at most ``1/accuracy`` of the group size.
     """
-    latest = with_measures(latest_records(read_films(spark, tables_dir)))
+    latest = latest_films(spark, tables_dir, "genres", "votes", "rating")
     rated = latest.filter((F.col("votes") > 0) & F.col("rating").isNotNull())
     rows = distinct_tag_rows(rated, T.GENRES, ["id", "rating"])
     q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
@@ -76,7 +75,7 @@ def film_sample_by_genre(
     ``fraction``: independent per pair, identical for the same seed on any
     partitioning or rerun (unlike ``rand``, which depends on row order).
     """
-    latest = latest_records(read_films(spark, tables_dir)).select("id", "genres")
+    latest = latest_films(spark, tables_dir, "genres")
     pairs = distinct_tag_rows(latest, T.GENRES, ["id"]).select("genre_id", "id").distinct()
     buckets = 1 << 40
     u = F.pmod(F.xxhash64(F.lit(seed), "genre_id", "id"), F.lit(buckets)) / F.lit(float(buckets))

@@ -7,6 +7,8 @@ rows with the same pair are copies of one delivery.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,37 +46,28 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A Parquet table ``<tables_dir>/<name>.parquet``.
-
-    A small table can arrive as fewer scan splits than the cluster has
-    cores (one row group is one split), which would leave the JSON parsing
-    and typing of every row to a task or two.  Such a table is spread
-    evenly first; a large table, whose scan already has more splits than
-    cores, is returned as it is, so its plan gains no shuffle.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """The Parquet table ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def read_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "films")
 
 
+# Typed measures and the text columns that they come from.
+MEASURES = {
+    "day": ("release_date", day_or_null),
+    "votes": ("vote_count", decimal_or_null),
+    "rating": ("vote_average", decimal_or_null),
+}
+
+
 def with_measures(films: DataFrame) -> DataFrame:
-    """Adds ``day`` (date), ``votes`` and ``rating`` (doubles) from the text.
+    """Adds ``day`` (date), ``votes`` and ``rating`` (doubles), each where its text column is present.
 
     Unparseable text becomes NULL; see :mod:`tagtrends.functions.text`.
     """
-    return films.withColumns(
-        {
-            "day": day_or_null("release_date"),
-            "votes": decimal_or_null("vote_count"),
-            "rating": decimal_or_null("vote_average"),
-        }
-    )
+    return films.withColumns({name: typed(text) for name, (text, typed) in MEASURES.items() if text in films.columns})
 
 
 def typed_view(films: DataFrame) -> DataFrame:
@@ -92,19 +85,22 @@ def typed_view(films: DataFrame) -> DataFrame:
     )
 
 
-def latest_records(films: DataFrame) -> DataFrame:
-    """Each film's record with the greatest ``exported_at``, all columns kept.
+def latest_records(films: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``id``, ``exported_at`` and ``columns`` of each film's record with the greatest ``exported_at``.
 
     A max over ``struct(exported_at, ...)`` per id is partially aggregated
     before the shuffle, so a film with a huge number of re-exports only sends
     one candidate per task across the network instead of all its rows (a
     row_number window would sort every record of a hot film in one task).
-    Copies of a record are identical, so ties are harmless.
+    The struct needs all its fields, so naming the columns here keeps the
+    others out of the scan and the shuffle.  Copies of a record are
+    identical, so ties are harmless.
     """
-    others = [c for c in films.columns if c not in ("id", "exported_at")]
-    latest = films.groupBy("id").agg(
-        F.max(F.struct("exported_at", *others)).alias("_latest")
-    )
-    return latest.select("id", *[F.col("_latest")[c].alias(c) for c in ["exported_at", *others]]).select(
-        *films.columns
-    )
+    latest = films.groupBy("id").agg(F.max(F.struct("exported_at", *columns)).alias("_latest"))
+    return latest.select("id", "_latest.*")
+
+
+def latest_films(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The latest record of each film with ``columns``; ``day``, ``votes`` and ``rating`` are typed measures."""
+    texts = [MEASURES[name][0] if name in MEASURES else name for name in columns]
+    return with_measures(latest_records(read_films(spark, tables_dir), texts))

@@ -25,7 +25,7 @@ from tagtrends.plans.ratings import genre_ratings, tagged_rows
 from tagtrends.sinks.catalog import (
     check_table,
     publish_table,
-    quote_name,
+    quote_table,
     register_partitions,
     register_table,
     write_partitions,
@@ -78,7 +78,7 @@ def affected_years(
     if first_new is None:
         return None
     new_end = all_rows.agg(F.max("day")).first()[0]
-    old_end = spark.read.table(quote_name(table)).agg(F.max("date")).first()[0]
+    old_end = spark.read.table(quote_table(table)).agg(F.max("date")).first()[0]
     start = first_new.year
     if old_end is not None and new_end is not None and int(new_end.strftime("%Y%m%d")) > old_end:
         start = min(start, old_end // 10000)

@@ -1,7 +1,7 @@
 """Questions that count each film once, by its latest delivered record.
 
 A film's latest record is the one with the greatest ``exported_at``
-(:func:`tagtrends.plans.films.latest_records`).  Within one record a tag
+(:func:`tagtrends.plans.films.latest_films`).  Within one record a tag
 listed twice counts once.
 """
 
@@ -19,7 +19,7 @@ from tagtrends.functions import tags as T
 from tagtrends.functions.text import date_key, month_key, whole_or_null
 from tagtrends.operators import series
 from tagtrends.operators.tags import with_tags
-from tagtrends.plans.films import latest_records, read_films, read_table, with_measures
+from tagtrends.plans.films import latest_films, read_films, read_table
 from tagtrends.plans.ratings import genre_ratings, tagged_rows
 
 
@@ -39,13 +39,17 @@ def distinct_tag_rows(
     return parsed.select(*keep, F.inline(F.array_distinct(F.col(f"{name}.tags"))))
 
 
-def latest_films(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_measures(latest_records(read_films(spark, tables_dir)))
+def distinct_tag_pairs(films: DataFrame, first: T.TagSource, second: T.TagSource, keep: Sequence[str]) -> DataFrame:
+    """One row per record and pair of distinct valid tags of two kinds; both lists are parsed once per record."""
+    parsed = with_tags(with_tags(films, first, "_a"), second, "_b")
+    parsed = parsed.filter((F.col("_a.status") == T.VALID) & (F.col("_b.status") == T.VALID))
+    firsts = parsed.select(*keep, F.array_distinct("_b.tags").alias("_b"), F.inline(F.array_distinct("_a.tags")))
+    return firsts.select(*keep, *first.names, F.inline("_b"))
 
 
 def genre_ratings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily cumulative genre series over each film's latest record only."""
-    return genre_ratings(latest_records(read_films(spark, tables_dir)))
+    return genre_ratings(latest_films(spark, tables_dir, "genres", "day", "votes", "rating"))
 
 
 def genre_yearly(films_latest: DataFrame) -> DataFrame:
@@ -67,12 +71,12 @@ def genre_yearly(films_latest: DataFrame) -> DataFrame:
 
 def genre_yearly_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per release year and genre, films, votes and weighted rating, films once."""
-    return genre_yearly(latest_films(spark, tables_dir))
+    return genre_yearly(latest_films(spark, tables_dir, "genres", "day", "votes", "rating"))
 
 
 def top_genres_per_year(spark: SparkSession, tables_dir: str, top: int = 3) -> DataFrame:
     """The genres whose films released in each year gathered the most votes."""
-    yearly = genre_yearly(latest_films(spark, tables_dir)).filter(F.col("vote_count").isNotNull())
+    yearly = genre_yearly(latest_films(spark, tables_dir, "genres", "day", "votes", "rating")).filter(F.col("vote_count").isNotNull())
     order = Window.partitionBy("year").orderBy(
         F.col("vote_count").desc(), F.col("genre_id").asc(), F.col("genre_name").asc()
     )
@@ -82,7 +86,7 @@ def top_genres_per_year(spark: SparkSession, tables_dir: str, top: int = 3) -> D
 
 def tags_per_film(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many films list 0, 1, 2... distinct genres in their latest record."""
-    latest = with_tags(latest_records(read_films(spark, tables_dir)).select("id", "genres"), T.GENRES)
+    latest = with_tags(latest_films(spark, tables_dir, "genres"), T.GENRES)
     counts = latest.select(
         "id",
         F.coalesce(
@@ -101,7 +105,7 @@ def genre_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pairs are built inside each film's own (short) genre list, never across
     films, then counted with a partially aggregated group-by.
     """
-    latest = with_tags(latest_records(read_films(spark, tables_dir)).select("id", "genres"), T.GENRES)
+    latest = with_tags(latest_films(spark, tables_dir, "genres"), T.GENRES)
     ids = latest.filter(F.col("_tags.status") == T.VALID).select(
         "id", F.array_sort(F.array_distinct(F.transform("_tags.tags", lambda t: t["genre_id"]))).alias("g")
     )
@@ -126,7 +130,7 @@ def genre_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def release_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly releases per genre, months without releases filled as zero."""
-    latest = latest_films(spark, tables_dir).filter(F.col("day").isNotNull())
+    latest = latest_films(spark, tables_dir, "genres", "day").filter(F.col("day").isNotNull())
     rows = distinct_tag_rows(latest, T.GENRES, ["id", "day"])
     keys = T.GENRES.names
     monthly = rows.groupBy(*keys, F.trunc("day", "month").alias("m")).agg(
@@ -155,7 +159,7 @@ def release_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per release year and genre, budgets and revenues of films reporting both."""
-    latest = latest_films(spark, tables_dir).filter(F.col("day").isNotNull())
+    latest = latest_films(spark, tables_dir, "genres", "day", "budget", "revenue").filter(F.col("day").isNotNull())
     money = latest.withColumns(
         {"_budget": whole_or_null("budget"), "_revenue": whole_or_null("revenue")}
     ).filter((F.col("_budget") > 0) & (F.col("_revenue") > 0))
@@ -171,7 +175,7 @@ def genre_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def runtime_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per genre, mean and exact median running time of its films."""
-    latest = latest_records(read_films(spark, tables_dir))
+    latest = latest_films(spark, tables_dir, "genres", "runtime")
     timed = latest.withColumn("_runtime", whole_or_null("runtime")).filter(F.col("_runtime") > 0)
     rows = distinct_tag_rows(timed, T.GENRES, ["id", "_runtime"])
     return rows.groupBy(*T.GENRES.names).agg(
@@ -183,7 +187,7 @@ def runtime_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each original language among each year's released films."""
-    latest = latest_films(spark, tables_dir).filter(F.col("day").isNotNull())
+    latest = latest_films(spark, tables_dir, "original_language", "day").filter(F.col("day").isNotNull())
     counts = latest.groupBy(F.year("day").alias("year"), "original_language").agg(
         F.count(F.lit(1)).alias("films")
     )
@@ -194,7 +198,7 @@ def language_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films released per year for each plot keyword."""
-    latest = latest_films(spark, tables_dir).filter(F.col("day").isNotNull())
+    latest = latest_films(spark, tables_dir, "keywords", "day").filter(F.col("day").isNotNull())
     rows = distinct_tag_rows(latest, T.KEYWORDS, ["id", "day"])
     return rows.groupBy(F.year("day").alias("year"), *T.KEYWORDS.names).agg(
         F.count(F.lit(1)).alias("films")
@@ -207,9 +211,8 @@ def top_keywords_per_genre(spark: SparkSession, tables_dir: str, top: int = 10)
     ``row_number() <= top`` lets Spark insert a partial per-group limit
     before the shuffle, so each task sends at most ``top`` keywords per genre.
     """
-    latest = latest_records(read_films(spark, tables_dir))
-    genre_rows = distinct_tag_rows(latest.select("id", "genres", "keywords"), T.GENRES, ["id", "keywords"], "_g")
-    pairs = distinct_tag_rows(genre_rows, T.KEYWORDS, ["id", *T.GENRES.names], "_k")
+    latest = latest_films(spark, tables_dir, "genres", "keywords")
+    pairs = distinct_tag_pairs(latest, T.GENRES, T.KEYWORDS, ["id"])
     counts = pairs.groupBy(*T.GENRES.names, "keyword_id").agg(F.count_distinct("id").alias("films"))
     order = Window.partitionBy(*T.GENRES.names).orderBy(F.col("films").desc(), F.col("keyword_id").asc())
     ranked = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
@@ -261,7 +264,7 @@ def rating_at_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     records by an equi-join on (genre, day before release).
     """
     films = read_films(spark, tables_dir)
-    latest = with_measures(latest_records(films)).filter(F.col("day").isNotNull())
+    latest = latest_films(spark, tables_dir, "genres", "day").filter(F.col("day").isNotNull())
     tagged = distinct_tag_rows(latest, T.GENRES, ["id", "day"]).withColumn(
         "date", date_key(F.date_sub("day", 1))
     )
@@ -289,8 +292,8 @@ GENRE_RATINGS_LATEST_SQL = Q.cumulative_sql(
 GENRE_YEARLY_SQL = f"""
 WITH tr AS ({_LATEST_GENRES})
 SELECT CAST(year(day) AS INTEGER) AS year, genre_id, genre_name, count(DISTINCT id) AS films,
-  CAST(sum({Q.exact_sql('votes')}) AS DOUBLE) AS vote_count,
-  CAST(sum({Q.exact_sql('votes')} * {Q.exact_sql('rating')}) AS DOUBLE) / NULLIF(CAST(sum({Q.exact_sql('votes')}) AS DOUBLE), 0) AS vote_average
+  CAST(sum(votes) AS DOUBLE) AS vote_count,
+  CAST(sum(votes * rating) AS DOUBLE) / NULLIF(CAST(sum(votes) AS DOUBLE), 0) AS vote_average
 FROM tr WHERE day IS NOT NULL GROUP BY ALL
 """
 
@@ -411,7 +414,7 @@ def title_key(title):
 
 def title_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of distinct films sharing a normalised title and release year."""
-    latest = latest_films(spark, tables_dir).filter(F.col("title").isNotNull() & F.col("day").isNotNull())
+    latest = latest_films(spark, tables_dir, "title", "day").filter(F.col("title").isNotNull() & F.col("day").isNotNull())
     keyed = latest.select("id", title_key(F.col("title")).alias("title_key"), F.year("day").alias("year"))
     groups = keyed.groupBy("title_key", "year").agg(F.array_sort(F.collect_set("id")).alias("ids"))
     return groups.withColumn("films", F.size("ids").cast("bigint")).filter(F.col("films") >= 2)

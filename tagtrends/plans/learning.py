@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from tagtrends.functions import tags as T
 from tagtrends.functions.text import whole_or_null
 from tagtrends.operators.tags import with_tags
-from tagtrends.plans.films import latest_records, read_films, with_measures
+from tagtrends.operators.lineage import cut
+from tagtrends.plans.films import latest_films
 
 
 def _genre_ids(parsed: str = "_tags") -> Column:
@@ -38,13 +39,13 @@ def _genre_ids(parsed: str = "_tags") -> Column:
 
 
 def _held_out(modulus: int) -> Column:
-    return F.pmod(whole_or_null("id"), F.lit(modulus)) == 0
+    """Films whose id is a multiple of ``modulus``; ids that are no whole numbers train."""
+    return F.coalesce(F.pmod(whole_or_null("id"), F.lit(modulus)) == 0, F.lit(False))
 
 
-def rating_features(films: DataFrame) -> DataFrame:
+def rating_features(latest: DataFrame) -> DataFrame:
     """Latest records with typed features, label and hold-out flag."""
-    latest = with_tags(with_measures(latest_records(films)), T.GENRES)
-    return latest.select(
+    return with_tags(latest, T.GENRES).select(
         "id",
         F.col("rating").alias("label"),
         "votes",
@@ -64,11 +65,12 @@ def rating_regression(
     A random forest over multi-hot genres, a one-hot language, and numeric
     features whose missing values are imputed (with missing-value flags).
     """
-    data = rating_features(read_films(spark, tables_dir)).filter(
+    columns = ["genres", "day", "votes", "rating", "runtime", "budget", "original_language"]
+    data = rating_features(latest_films(spark, tables_dir, *columns)).filter(
         (F.col("votes") >= min_votes) & F.col("label").isNotNull()
     )
     numeric = ["runtime", "budget", "year"]
-    data = data.withColumns({f"{c}_missing": F.col(c).isNull().cast("double") for c in numeric})
+    data = cut(data.withColumns({f"{c}_missing": F.col(c).isNull().cast("double") for c in numeric}))
     stages = [
         CountVectorizer(inputCol="genre_tokens", outputCol="genre_vec", binary=True),
         StringIndexer(inputCol="language", outputCol="language_idx", handleInvalid="keep"),
@@ -96,9 +98,9 @@ def genre_from_overview(
     film receives every genre whose probability is at least
     ``relative_cut`` times that of its most likely genre.
     """
-    films = with_tags(latest_records(read_films(spark, tables_dir)), T.GENRES)
+    films = with_tags(latest_films(spark, tables_dir, "genres", "overview"), T.GENRES)
     data = films.filter(F.col("overview").isNotNull()).select("id", "overview", _genre_ids().alias("genres"))
-    data = data.filter(F.size("genres") > 0)
+    data = cut(data.filter(F.size("genres") > 0))
     held = _held_out(holdout_modulus)
     text = Pipeline(
         stages=[

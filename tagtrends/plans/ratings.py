@@ -74,15 +74,15 @@ def genre_ratings(
 # --- queries over a folder of tables -------------------------------------
 
 
-def flatten_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flatten_genres(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
     """One row per film record and genre tag, text fields copied as they are.
 
     Records with NULL or empty genres, or text without any id, give no rows;
-    records whose genres text is invalid are dropped and counted in the
-    ``invalid_genres`` observed metric.
+    records whose genres text is invalid are dropped.  Their number is in
+    ``observation.get["invalid_records"]`` once the result has been computed.
     """
     films = read_films(spark, tables_dir)
-    parsed, _ = observe_invalid(with_tags(films, T.GENRES), T.GENRES)
+    parsed, _ = observe_invalid(with_tags(films, T.GENRES), T.GENRES, observation=observation)
     return explode_tags(parsed, ["release_date", "vote_average", "vote_count"])
 
 
@@ -224,17 +224,17 @@ SELECT vote_average, vote_count, genre_id, genre_name, CAST(strftime(d, '%Y%m%d'
 GENRE_DAILY_WEIGHTED_SQL = f"""
 WITH tr AS ({Q.tag_rows_sql(T.GENRES, _MEASURED, "day, votes, rating")})
 SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date, genre_id, genre_name,
-  CAST(sum({Q.exact_sql('votes')}) AS DOUBLE) AS vote_count,
-  CAST(sum({Q.exact_sql('votes')} * {Q.exact_sql('rating')}) AS DOUBLE) / NULLIF(CAST(sum({Q.exact_sql('votes')}) AS DOUBLE), 0) AS vote_average
+  CAST(sum(votes) AS DOUBLE) AS vote_count,
+  CAST(sum(votes * rating) AS DOUBLE) / NULLIF(CAST(sum(votes) AS DOUBLE), 0) AS vote_average
 FROM tr WHERE day IS NOT NULL GROUP BY day, genre_id, genre_name
 """
 
 GENRE_VOTE_SHARES_SQL = f"""
 WITH tr AS ({Q.tag_rows_sql(T.GENRES, _MEASURED, "day, votes")}),
-t AS (SELECT *, sum({Q.exact_sql('votes')}) OVER (PARTITION BY day, genre_id, genre_name) AS total FROM tr WHERE day IS NOT NULL)
+t AS (SELECT *, sum(votes) OVER (PARTITION BY day, genre_id, genre_name) AS total FROM tr WHERE day IS NOT NULL)
 SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date, genre_id, genre_name, votes AS vote_count,
   CAST(total AS DOUBLE) AS total,
-  CAST({Q.exact_sql('votes')} AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) AS share
+  CAST(votes AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) AS share
 FROM t
 """
 
@@ -261,8 +261,8 @@ GENRE_COUNTRY_RATINGS_SQL = Q.cumulative_sql(
 GENRE_RATING_CHANGES_SQL = f"""
 WITH tr AS ({Q.tag_rows_sql(T.GENRES, _MEASURED, "day, votes, rating")}),
 daily AS (
-  SELECT genre_id, genre_name, day, sum({Q.exact_sql('votes')}) AS w,
-    sum({Q.exact_sql('votes')} * {Q.exact_sql('rating')}) AS vw
+  SELECT genre_id, genre_name, day, sum(votes) AS w,
+    sum(votes * rating) AS vw
   FROM tr WHERE day IS NOT NULL GROUP BY ALL),
 cum AS (
   SELECT genre_id, genre_name, day,

@@ -3,6 +3,8 @@ versions, repeats, files and catalogue growth."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +17,16 @@ from tagtrends.functions.text import (
     month_key,
     whole_or_null,
 )
+from tagtrends.operators.lineage import checkpoint_dir
 from tagtrends.operators.ordering import with_previous
 from tagtrends.operators.tags import with_tags
 from tagtrends.plans.films import FILM_COLUMNS, read_films, typed_view
 
-# Genres checked as delivered: text without any id is not a valid list here.
-STRICT_GENRES = T.TagSource(T.GENRES.column, T.GENRES.fields, no_id_means_none=False)
+# Genres checked as delivered: text without any id is not a valid list here,
+# and any 64-bit id is an integer.
+STRICT_GENRES = T.TagSource(
+    "genres", (T.TagField("id", "genre_id", "bigint"), T.TagField("name", "genre_name", "string"))
+)
 
 JSON_COLUMNS = ["genres", "keywords", "production_companies", "production_countries", "spoken_languages"]
 WHOLE_COLUMNS = ["budget", "revenue", "runtime", "vote_count"]
@@ -61,10 +67,26 @@ def validation_reasons(films: DataFrame) -> DataFrame:
     )
 
 
+def ingest_films(films: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Writes accepted records to one Parquet table and rejected ones, with ``reasons``, to another."""
+    checked = validation_reasons(films)
+    checked.filter("accepted").drop("reasons", "accepted").write.parquet(clean_path)
+    checked.filter("not accepted").drop("accepted").write.parquet(quarantine_path)
+
+
 def film_ingest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each raw record's failed format checks and whether it is accepted."""
-    checked = validation_reasons(read_films(spark, tables_dir))
-    return checked.select("id", "exported_at", "reasons", "accepted")
+    """Each raw record's failed format checks and whether it is accepted.
+
+    The records are first divided into a clean and a quarantine table in the
+    session's checkpoint folder; the result is read from these.
+    """
+    folder = f"{checkpoint_dir(spark)}/ingest-{uuid.uuid4().hex}"
+    ingest_films(read_films(spark, tables_dir), f"{folder}/clean", f"{folder}/quarantine")
+    clean = spark.read.parquet(f"{folder}/clean").withColumn("reasons", F.array().cast("array<string>"))
+    both = clean.withColumn("accepted", F.lit(True)).unionByName(
+        spark.read.parquet(f"{folder}/quarantine").withColumn("accepted", F.lit(False))
+    )
+    return both.select("id", "exported_at", "reasons", "accepted")
 
 
 def _format_ok(name: str) -> Column | None:

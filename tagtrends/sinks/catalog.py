@@ -32,6 +32,11 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quote_table(name: str) -> str:
+    """A table name, after its database or catalog if any (``db.table``), as a quoted SQL identifier."""
+    return ".".join(quote_name(part) for part in name.split("."))
+
+
 def sql_string(text: str) -> str:
     """A Python string as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -79,7 +84,7 @@ def _columns(schema: StructType) -> list[tuple[str, str]]:
 
 
 def _location(spark: SparkSession, table: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)}").collect()
     for r in rows:
         if r["col_name"] == "Location":
             return r["data_type"]
@@ -106,7 +111,7 @@ def check_table(
     partition_cols: Sequence[str],
 ) -> bool:
     """True if ``table`` exists and matches; raises :class:`TableMismatch` if it differs."""
-    q = quote_name(table)
+    q = quote_table(table)
     if not spark.catalog.tableExists(q):
         return False
     existing = spark.read.table(q).schema
@@ -137,7 +142,7 @@ def register_table(
     columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in ordered.fields)
     parts = ", ".join(quote_name(c) for c in partition_cols)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({columns}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {quote_table(table)} ({columns}) USING parquet "
         f"PARTITIONED BY ({parts}) LOCATION {sql_string(path)}"
     )
 
@@ -148,13 +153,13 @@ def register_partitions(spark: SparkSession, table: str) -> None:
     Already registered partitions are left alone, so this is safe to repeat
     and also picks up folders written after the table was created.
     """
-    spark.catalog.recoverPartitions(quote_name(table))
-    spark.catalog.refreshTable(quote_name(table))
+    spark.catalog.recoverPartitions(quote_table(table))
+    spark.catalog.refreshTable(quote_table(table))
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
     """Remove the table from the catalog; its files stay where they are."""
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quote_table(table)}")
 
 
 def publish_table(
@@ -183,7 +188,7 @@ def read_partitions(
     The filter is on the partition column, so only those folders are read.
     An unknown table name raises an error rather than returning no rows.
     """
-    df = spark.read.table(quote_name(table))
+    df = spark.read.table(quote_table(table))
     if values is not None:
         df = df.filter(F.col(column).isin(list(values)))
     return df

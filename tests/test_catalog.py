@@ -94,3 +94,14 @@ def test_year_filter_prunes_partitions(spark, scratch):
     publish_table(_rows(spark, [2019, 2020, 2021]), "pub_five", path)
     plan = read_partitions(spark, "pub_five", "year", [2020])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "year" in plan
+
+
+def test_a_table_can_be_named_after_its_database(spark, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS ratings_db")
+    rows = spark.createDataFrame([(1, 2020), (2, 2021)], "v int, year int")
+    publish_table(rows, "ratings_db.qualified", f"{scratch}/out")
+    publish_table(rows, "ratings_db.qualified", f"{scratch}/out")
+    assert {tuple(r) for r in read_partitions(spark, "ratings_db.qualified", values=[2021]).collect()} == {(2, 2021)}
+    assert spark.catalog.tableExists("ratings_db.qualified") and not spark.catalog.tableExists("qualified")
+    drop_table(spark, "ratings_db.qualified")
+    assert not spark.catalog.tableExists("ratings_db.qualified")

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tagtrends.functions import tags as T
 from tagtrends.plans import estimates
-from tagtrends.plans.films import latest_records, read_films, with_measures
+from tagtrends.plans.films import latest_films, read_films, with_measures
 from tagtrends.plans.latest import distinct_tag_rows
 
 
@@ -25,7 +25,7 @@ def test_distinct_keyword_estimates_within_bounds(spark, data_dir):
 
 def test_rating_quantiles_are_ratings_with_small_rank_error(spark, data_dir):
     tables = f"{data_dir}/odd"
-    latest = with_measures(latest_records(read_films(spark, tables)))
+    latest = latest_films(spark, tables, "genres", "votes", "rating")
     rated = latest.filter((F.col("votes") > 0) & F.col("rating").isNotNull())
     rows = distinct_tag_rows(rated, T.GENRES, ["id", "rating"])
     values = {}
@@ -46,7 +46,7 @@ def test_sample_is_reproducible_and_sized(spark, data_dir):
     a = {tuple(r) for r in estimates.film_sample_by_genre(spark, tables).collect()}
     b = {tuple(r) for r in estimates.film_sample_by_genre(spark, tables).collect()}
     assert a == b
-    latest = latest_records(read_films(spark, tables)).select("id", "genres")
+    latest = latest_films(spark, tables, "genres")
     pairs = distinct_tag_rows(latest, T.GENRES, ["id"]).select("genre_id", "id").distinct()
     sizes = {r["genre_id"]: r["n"] for r in pairs.groupBy("genre_id").agg(F.count("*").alias("n")).collect()}
     all_pairs = {tuple(r) for r in pairs.collect()}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tagtrends.functions import tags as T
 from tagtrends.operators.tags import with_tags
 from tagtrends.plans import learning
-from tagtrends.plans.films import latest_records, read_films
+from tagtrends.plans.films import latest_films
 
 
 def _held(col="id"):
@@ -15,7 +15,7 @@ def _held(col="id"):
 def test_rating_regression_beats_the_mean(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     pred = learning.rating_regression(spark, tables)
-    data = learning.rating_features(read_films(spark, tables)).filter((F.col("votes") >= 10) & F.col("label").isNotNull())
+    data = learning.rating_features(latest_films(spark, tables, "genres", "day", "votes", "rating", "runtime", "budget", "original_language")).filter((F.col("votes") >= 10) & F.col("label").isNotNull())
     mean = data.filter(~_held()).agg(F.avg("label")).first()[0]
     held = data.filter(_held()).select("id", "label")
     assert pred.count() == held.count()
@@ -31,7 +31,7 @@ def test_rating_regression_beats_the_mean(spark, data_dir):
 
 def test_genre_tagger_beats_the_most_common_genre(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
-    tagged = with_tags(latest_records(read_films(spark, tables)), T.GENRES)
+    tagged = with_tags(latest_films(spark, tables, "genres", "overview", "rating", "votes"), T.GENRES)
     truth = tagged.filter(F.col("overview").isNotNull() & (F.col("_tags.status") == T.VALID)).select(
         "id", F.array_distinct(F.transform("_tags.tags", lambda t: t["genre_id"])).alias("truth")
     ).filter(F.size("truth") > 0)

@@ -2,7 +2,7 @@
 
 import re
 
-from tagtrends.plans import credits, latest, ratings, records, similar
+from tagtrends.plans import credits, estimates, latest, ratings, records, similar
 
 
 def _plan(df) -> str:
@@ -53,3 +53,28 @@ def test_keyword_neighbours_limit_groups_before_the_shuffle(spark, data_dir):
     assert "dense_rank" in plan and "Partial" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_latest_record_queries_read_only_the_columns_they_need(spark, data_dir):
+    wanted = {
+        latest.genre_ratings_latest: {"genres", "release_date", "vote_count", "vote_average"},
+        latest.genre_yearly_rating: {"genres", "release_date", "vote_count", "vote_average"},
+        latest.tags_per_film: {"genres"},
+        latest.genre_pair_counts: {"genres"},
+        latest.release_calendar: {"genres", "release_date"},
+        latest.genre_financials: {"genres", "release_date", "budget", "revenue"},
+        latest.runtime_by_genre: {"genres", "runtime"},
+        latest.language_share_by_year: {"original_language", "release_date"},
+        latest.keyword_trends: {"keywords", "release_date"},
+        latest.top_keywords_per_genre: {"genres", "keywords"},
+        latest.title_duplicates: {"title", "release_date"},
+        estimates.approx_rating_quantiles: {"genres", "vote_count", "vote_average"},
+        estimates.film_sample_by_genre: {"genres"},
+        credits.person_rating_latest_top: {"vote_count", "vote_average"},
+    }
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    for query, columns in wanted.items():
+        plan = _plan(query(spark, f"{data_dir}/sf0.001"))
+        schemas = [set(re.findall(r"(\w+):", s)) for s in re.findall(r"ReadSchema: struct<([^>]*)>", plan)]
+        films = [s for s in schemas if "exported_at" in s]
+        assert films and all(s == columns | {"id", "exported_at"} for s in films), (query.__name__, films)

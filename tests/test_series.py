@@ -133,3 +133,26 @@ def test_fill_days_repeats_each_row_until_the_horizon(spark):
     assert per[("10", "Alpha")] == 5  # 2019-12-30 .. 2020-01-03
     assert per[("30", "Beta")] == 2
     assert with_measures(_films(spark)).filter(F.col("day").isNull()).count() == 1
+
+
+def test_no_vote_count_is_too_large_and_no_rating_too_fine(spark):
+    rows = [(f"[{A}]", "2020-01-01", "0.0000004", "1500000000000"), (f"[{A}]", "2020-01-01", "0.0000004", "1500000000000000")]
+    got = genre_ratings(_films(spark, rows)).collect()
+    assert [(r["vote_count"], round(r["vote_average"] * 1e7, 6)) for r in got] == [(1501500000000000.0, 4.0)]
+
+
+def test_a_busy_group_is_spread_over_several_tasks(spark):
+    rows = spark.range(20_000).select(
+        F.to_date(F.lit("2020-01-01")).alias("day"), F.lit(1).alias("genre_id"), F.col("id").cast("double").alias("votes")
+    )
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        shares = series.share_of_total(rows, ["genre_id"])
+        per_task = [r["count"] for r in shares.groupBy(F.spark_partition_id()).count().collect()]
+        total = shares.agg(F.sum("share")).first()[0]
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert len(per_task) >= 3 and max(per_task) < 0.7 * 20_000 and abs(total - 1) < 1e-9

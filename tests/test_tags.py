@@ -63,3 +63,28 @@ def test_invalid_records_are_counted_without_extra_pass(spark):
     observed.count()
     assert obs.get["invalid_records"] == 2
     assert obs.get["records"] == 4
+
+
+def test_wrongly_typed_or_incomplete_json_is_invalid(spark):
+    right = '{"id": 1, "name": "a"}'
+    wrong = [
+        '[{"id": 1, "name": 5}]',
+        '[{"id": 1, "name": true}]',
+        '[{"id": 1, "name": {"x": 1}}]',
+        '[{"id": 1.0, "name": "a"}]',
+        '[{"id": null, "name": "a"}]',
+        f"[{right}] junk",
+        f"[{right}]]",
+        f"[{right}] []",
+        f'[{right}],"b":[{right}]',
+        f"[{right}, 7]",
+    ]
+    assert _status(spark, wrong) == ["invalid"] * len(wrong)
+    assert _status(spark, [f" [{right}]  ", '[{"id": 1, "name": "", "x": {"name": 5}}]']) == ["valid"] * 2
+
+
+def test_cast_fields_may_be_missing_but_not_of_another_type(spark):
+    texts = ['[{"id": "7"}]', '[{"name": 7}]', '[{"order": 5000000000}]', '[{"id": 7}, {}]', '[{"id": null, "name": "x"}]', "[null]"]
+    assert _status(spark, texts, T.CAST) == ["invalid", "invalid", "invalid", "valid", "valid", "invalid"]
+    df = spark.createDataFrame([(texts[3],), (texts[4],)], "`cast` string")
+    assert {(r["person_id"], r["name"]) for r in flatten_tags(df, T.CAST, []).collect()} == {(7, None), (None, None), (None, "x")}
