@@ -29,7 +29,6 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank file.
@@ -130,26 +129,37 @@ def decode_array(token_ids: pa.ListArray, ranks: bytes) -> pa.Array:
     ).cast(pa.binary())
 
 
-def _map_column(df: DataFrame, source: str, out: str, out_type: T.DataType, convert, rank_file: str) -> DataFrame:
-    """Adds ``out``, made from each Arrow array of ``source`` by ``convert(array, ranks)``."""
+def encode(df: DataFrame, text: str, rank_file: str, out: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Adds ``out``, the array of token ids of the ``text`` column, never null.
+
+    With ``decoded`` it also adds the bytes that these ids decode to, from the
+    same Python process, which spares the tasks a second one.
+    """
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
-    @F.arrow_udf(returnType=out_type)
+    @F.arrow_udf("ids array<int>, bytes binary" if decoded else "ids array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for array in batches:
-            yield convert(array, ranks.value)
-
-    return df.withColumn(out, run(F.col(source)))
-
+        for texts in batches:
+            ids = encode_array(texts, ranks.value)
+            parts = [ids, decode_array(ids, ranks.value)] if decoded else [ids]
+            yield pa.StructArray.from_arrays(parts, ["ids", "bytes"][: len(parts)])
 
-def encode(df: DataFrame, text: str, rank_file: str, out: str = "token_ids") -> DataFrame:
-    """Adds ``out``, the array of token ids of the ``text`` column, never null."""
-    return _map_column(df, text, out, T.ArrayType(T.IntegerType()), encode_array, rank_file)
+    found = df.select(F.struct("*").alias("_row"), run(F.col(text)).alias("_found"))
+    added = {out: "_found.ids"} | ({decoded: "_found.bytes"} if decoded else {})
+    kept = [F.col("_row")[name].alias(name) for name in df.columns if name not in added]
+    return found.select(*kept, *[F.col(source).alias(name) for name, source in added.items()])
 
 
 def decode(df: DataFrame, token_ids: str, rank_file: str, out: str = "decoded") -> DataFrame:
     """Adds ``out``, the bytes that the ``token_ids`` column stands for, never null."""
-    return _map_column(df, token_ids, out, T.BinaryType(), decode_array, rank_file)
+    ranks = df.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+
+    @F.arrow_udf("binary")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            yield decode_array(ids, ranks.value)
+
+    return df.withColumn(out, run(F.col(token_ids)))
 
 
 def token_digests(documents: DataFrame, rank_file: str) -> DataFrame:
@@ -158,8 +168,7 @@ def token_digests(documents: DataFrame, rank_file: str) -> DataFrame:
     Encodes the whole text, decodes the ids again and digests both.  The text
     and the ids stay out of the result.
     """
-    decoded = decode(encode(documents.select("doc_id", "text"), "text", rank_file), "token_ids", rank_file)
-    return decoded.select(
+    return encode(documents.select("doc_id", "text"), "text", rank_file, decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
