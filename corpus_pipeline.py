@@ -49,7 +49,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds each text's token ids and checks that they decode to the text again."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
-    decoded = bpe.decode(bpe.encode(docs, "text", ranks), "token_ids", ranks)
+    decoded = bpe.encode(docs, "text", ranks, decoded="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", same.alias("restored"))
 
