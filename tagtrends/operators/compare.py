@@ -42,6 +42,27 @@ def reconcile_tables(left: DataFrame, right: DataFrame, columns: Sequence[str])
     )
 
 
+def accept_by_year(published: DataFrame, expected: DataFrame, keys: Sequence[str], values: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+    """Per year of ``date``: rows of both tables that match, and those found on one side only.
+
+    Rows match when their keys are equal and each of the ``values`` agrees
+    within ``tolerance``, relatively.  NULL equals nothing, so a row with a
+    NULL is unmatched.  The keys must identify a row on each side.
+    """
+    sides = [df.select(*keys, F.struct(*values).alias(name)) for df, name in ((published, "_p"), (expected, "_e"))]
+    both = sides[0].join(sides[1], list(keys), "full_outer")
+    near = F.lit(True)
+    for value in values:
+        a, b = F.col("_p")[value], F.col("_e")[value]
+        near = near & (F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b)))
+    near = F.coalesce(near, F.lit(False))
+    return both.groupBy(F.floor(F.col("date") / 10000).cast("int").alias("year")).agg(
+        F.count_if(near).alias("matched"),
+        F.count_if(F.col("_p").isNotNull() & ~near).alias("only_published"),
+        F.count_if(F.col("_e").isNotNull() & ~near).alias("only_expected"),
+    )
+
+
 def merge_latest(
     stored: DataFrame | None, batch: DataFrame, key: str = "id", order: str = "exported_at"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrends.functions.text import day_or_null, decimal_or_null, whole_or_null
@@ -70,10 +70,9 @@ def with_measures(films: DataFrame) -> DataFrame:
     return films.withColumns({name: typed(text) for name, (text, typed) in MEASURES.items() if text in films.columns})
 
 
-def typed_view(films: DataFrame) -> DataFrame:
-    """Each film record with typed values; bad text becomes NULL."""
-    return films.select(
-        whole_or_null("id").alias("id"),
+def typed_measures() -> list[Column]:
+    """A film record's dates and numbers with their types; bad text becomes NULL."""
+    return [
         day_or_null("release_date").alias("release_day"),
         decimal_or_null("vote_count").alias("vote_count"),
         decimal_or_null("vote_average").alias("vote_average"),
@@ -81,8 +80,12 @@ def typed_view(films: DataFrame) -> DataFrame:
         whole_or_null("budget").alias("budget"),
         whole_or_null("revenue").alias("revenue"),
         whole_or_null("runtime").alias("runtime"),
-        "exported_at",
-    )
+    ]
+
+
+def typed_view(films: DataFrame) -> DataFrame:
+    """Each film record with typed values; bad text becomes NULL."""
+    return films.select(whole_or_null("id").alias("id"), *typed_measures(), "exported_at")
 
 
 def latest_records(films: DataFrame, columns: Sequence[str]) -> DataFrame:
