@@ -1,11 +1,14 @@
+import json
 import os
 
 from pyspark.sql import functions as F
 
+from tagtrends.operators.compare import reconcile_tables
 from tagtrends.plans.films import FILM_COLUMNS
 from tagtrends.plans.job import apply_new_exports, rating_job
 from tagtrends.plans.ratings import genre_ratings
-from tagtrends.sinks.catalog import write_partitions
+from tagtrends.sinks.catalog import read_partitions, write_partitions
+from tagtrends.sources.exports import read_jsonl
 
 HEADER = FILM_COLUMNS + ["exported_at"]
 
@@ -95,3 +98,18 @@ def test_rerun_after_a_stopped_attempt_is_clean(spark, scratch):
     rating_job(spark, root, out, "job_three")
     second = sorted(map(tuple, spark.read.table("job_three").collect()))
     assert first == second == sorted(map(tuple, full.collect()))
+
+
+def test_published_table_equals_expected_json_lines(spark, scratch):
+    # Film records and the series worked out by hand from them, made up for the test.
+    alpha, beta = '{"id": 1, "name": "Alpha"}', '{"id": 2, "name": "Beta"}'
+    records = [(f"[{alpha}]", "2019-12-31", "8", "10"), (f"[{alpha}, {beta}]", "2020-01-02", "4", "30"), ("n/a", "2020-01-03", "1", "1")]
+    rows = [_record(i, *values, "2024-01-01T00:00:00") for i, values in enumerate(records)]
+    _write(f"{scratch}/exports", "2024/01/01/films_1.csv", rows)
+    expected = [(20191231, 1, "Alpha", 10.0, 8.0), (20200101, 1, "Alpha", 10.0, 8.0), (20200102, 1, "Alpha", 40.0, 5.0), (20200102, 2, "Beta", 30.0, 4.0)]
+    columns = ["date", "genre_id", "genre_name", "vote_count", "vote_average"]
+    with open(f"{scratch}/expected.jsonl", "w", encoding="utf-8") as file:
+        file.writelines(json.dumps(dict(zip(columns, row))) + "\n" for row in expected)
+    rating_job(spark, f"{scratch}/exports", f"{scratch}/out", "accepted_ratings")
+    found = reconcile_tables(read_partitions(spark, "accepted_ratings"), read_jsonl(spark, f"{scratch}/expected.jsonl"), columns)
+    assert tuple(found.first()) == (0, 0)

@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from helpers import assert_same_rows
 from tagtrends.operators.compare import merge_latest
 from tagtrends.plans.films import read_films
 from tagtrends.plans.ratings import genre_ratings
@@ -31,9 +32,8 @@ def test_streamed_genre_rating_equals_batch_after_restart(spark, data_dir, scrat
 
     _replay(spark, films, scratch, start)
     got = spark.read.table("streamed_rating")
-    want = genre_ratings(films)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # Weighted ratings are added in another order here, so their last digits may differ.
+    assert_same_rows(got.toPandas(), genre_ratings(films).toPandas())
 
 
 def test_streamed_latest_state_equals_batch_merge(spark, data_dir, scratch):

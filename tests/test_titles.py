@@ -12,7 +12,7 @@ def test_title_key_folds_case_and_white_space(spark):
 def test_title_duplicates_on_real_tables(spark, data_dir):
     tables = f"{data_dir}/odd"
     rows = latest.title_duplicates(spark, tables).collect()
-    films = latest.latest_films(spark, tables).select("id", "title", "day").collect()
+    films = latest.latest_films(spark, tables, "title", "day").collect()
     groups = {}
     for f in films:
         if f["title"] is not None and f["day"] is not None:
