@@ -39,6 +39,9 @@ PIECE_CHARS = 1 << 15
 # Longest run of white space that the split pattern is given.
 RUN_CHARS = 1 << 16
 
+# Texts whose ids are held at once.
+SLICE_ROWS = 256
+
 _BOUNDARY = re.compile(r"(?<=[0-9A-Za-z])(?=[ \n])")
 # White space as Unicode defines it (and as the split pattern's \s does).
 _WHITE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
@@ -139,7 +142,7 @@ def encode(df: DataFrame, text: str, rank_file: str, out: str = "token_ids", dec
 
     @F.arrow_udf("ids array<int>, bytes binary" if decoded else "ids array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in (batch.slice(start, SLICE_ROWS) for batch in batches for start in range(0, len(batch), SLICE_ROWS)):
             ids = encode_array(texts, ranks.value)
             parts = [ids, decode_array(ids, ranks.value)] if decoded else [ids]
             yield pa.StructArray.from_arrays(parts, ["ids", "bytes"][: len(parts)])
