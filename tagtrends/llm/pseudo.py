@@ -8,11 +8,15 @@ the text is like the corpus.
 Words are hashed into CLASSES * CLASSES buckets.  A bucket is predicted in two
 steps, first its row, then its place in the row, which needs two small
 softmaxes instead of a large one and still gives probabilities that sum to 1.
+The word's own share of its bucket follows from the counts of all words of the
+corpus, so a rare word doesn't pass for a frequent one in the same bucket.
+These counts grow with the corpus, so they stay distributed: tasks count slices
+of the vocabulary and send each portion of texts only the words that it holds.
 
 The network learns from all documents.  It starts as the corpus's own word
 frequencies.  Then every task trains a copy on its share of the texts, and the
 copies are averaged by their numbers of words.  Parameters have a fixed size;
-only they and the counts leave the tasks.
+only they leave the tasks as a whole.
 
 Defined results: null and empty texts have no words and a log-probability of
 0, and no mean; an empty corpus gives no rows.
@@ -20,15 +24,19 @@ Defined results: null and empty texts have no words and a log-probability of
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrends.llm.arrays import summed_over_tasks
-from tagtrends.llm.words import padded_buckets
+from tagtrends.llm.joins import join_small
+from tagtrends.llm.words import padded_buckets, word_hashes
+from tagtrends.operators.lineage import cut
 
 CLASSES = 32
 BUCKETS = CLASSES * CLASSES
@@ -37,6 +45,10 @@ WINDOW = 2  # words on each side
 OFFSETS = [offset for offset in range(-WINDOW, WINDOW + 1) if offset]
 BATCH = 4096
 RATE = 0.05
+# Words after which a portion of texts is closed; a text is never divided.
+PORTION_WORDS = 1 << 20
+# Words of the corpus for each slice of the vocabulary.
+SLICE_WORDS = 1 << 20
 
 SHAPES = {
     "context": (len(OFFSETS), BUCKETS + 1, HIDDEN),  # vectors of neighbours, by their place
@@ -140,10 +152,10 @@ def frequency_model(counts: np.ndarray) -> np.ndarray:
     return flat
 
 
-def train(documents: DataFrame, text: str = "text") -> np.ndarray:
-    """The parameters, learned from every text of ``documents``."""
+def train(documents: DataFrame, text: str = "text", counts: np.ndarray | None = None) -> np.ndarray:
+    """The parameters, learned from every text of ``documents``; ``counts`` are its buckets' words, if known."""
     texts = documents.select(text)
-    start = frequency_model(summed_over_tasks(texts, BUCKETS, count_words))
+    start = frequency_model(summed_over_tasks(texts, BUCKETS, count_words) if counts is None else counts)
     shared = documents.sparkSession.sparkContext.broadcast(start)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -163,7 +175,7 @@ def train(documents: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def score(df: DataFrame, text: str, parameters: np.ndarray) -> DataFrame:
-    """Adds ``n_words``, ``log_probability`` (their sum) and ``mean_log_probability``."""
+    """Adds ``n_words``, ``log_probability`` (the sum over their buckets) and ``mean_log_probability``."""
     shared = df.sparkSession.sparkContext.broadcast(parameters)
 
     @F.arrow_udf("n_words long, log_probability double")
@@ -184,7 +196,116 @@ def score(df: DataFrame, text: str, parameters: np.ndarray) -> DataFrame:
     )
 
 
+def text_digest(text: str) -> Column:
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return zlib.compress(values.astype(np.int32).tobytes(), 1)
+
+
+def _unpacked(cells: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(one), np.int32) for one in cells]
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+
+
+def word_portions(df: DataFrame, text: str, slices: int) -> DataFrame:
+    """The words of ``df``, a row for each portion of texts and slice of the vocabulary.
+
+    A row has its distinct ``words`` in order with their ``counts``, and for
+    every occurrence the place of its text in the portion (``texts``).  One
+    row of each portion has the ``digests`` of its texts.
+    """
+    enough = PORTION_WORDS
+
+    def close(portion: int, digests: list[bytes], hashes: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
+        found, texts = np.concatenate(hashes), np.repeat(np.arange(len(digests)), np.concatenate(sizes))
+        order = np.argsort(found)
+        found, texts = found[order], texts[order]
+        ends = np.searchsorted((found >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1, dtype=np.uint64))
+        rows = []
+        for part, (start, end) in enumerate(zip(ends, ends[1:])):
+            if start < end or not part:
+                own = found[start:end]
+                starts = _starts(own)
+                counts = np.diff(np.append(starts, len(own)))
+                keys = b"" if part else b"".join(digests)
+                rows.append((portion, part, keys, own[starts].tobytes(), _packed(counts), _packed(texts[start:end])))
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["portion", "slice", "digests", "words", "counts", "texts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion, held = TaskContext.get().partitionId() << 32, 0
+        digests, hashes, sizes = [], [], []
+        for batch in batches:
+            keys = batch.column(0).to_pylist()
+            for first, words, offsets in word_hashes(batch.column(1)):
+                digests += keys[first : first + len(offsets) - 1]
+                hashes.append(words[0])
+                sizes.append(np.diff(offsets))
+                held += len(words[0])
+                if held >= enough:
+                    yield close(portion, digests, hashes, sizes)
+                    portion, held = portion + 1, 0
+                    digests, hashes, sizes = [], [], []
+        if digests:
+            yield close(portion, digests, hashes, sizes)
+
+    columns = "portion long, slice long, digests binary, words binary, counts binary, texts binary"
+    return df.select(text_digest(text), text).mapInArrow(run, columns)
+
+
+def word_shares(df: DataFrame, text: str, buckets: np.ndarray) -> DataFrame:
+    """Per distinct text its ``digest`` and ``share``: the sum of log P(word | bucket) over its words.
+
+    ``buckets`` are the numbers of words of ``df`` in each bucket.
+    """
+
+    def weigh(table: pa.Table) -> pa.Table:
+        """Counts the words of one slice over all portions."""
+        words = [np.frombuffer(one, np.uint64) for one in table["words"].to_pylist()]
+        ends = np.cumsum([len(one) for one in words])[:-1]
+        words, counts = np.concatenate(words), np.concatenate(_unpacked(table["counts"].to_pylist()))
+        shares = np.zeros(len(words))
+        if len(words):
+            order = np.argsort(words)
+            starts = _starts(words[order])
+            totals = np.add.reduceat(counts[order].astype(np.int64), starts)
+            shares[order] = np.repeat(totals, np.diff(np.append(starts, len(words))))
+            shares = np.log(shares / buckets[words % np.uint64(BUCKETS)])
+        cells = pa.array([one.tobytes() for one in np.split(shares, ends)], pa.binary())
+        return table.select(["portion", "digests", "counts", "texts"]).append_column("shares", cells)
+
+    def add(table: pa.Table) -> pa.Table:
+        """Sums the shares of one portion's words for each of its texts."""
+        digests = b"".join(table["digests"].to_pylist())
+        sums = np.zeros(len(digests) // 16)
+        for shares, counts, texts in zip(table["shares"].to_pylist(), *(_unpacked(table[name].to_pylist()) for name in ("counts", "texts"))):
+            sums += np.bincount(texts, np.repeat(np.frombuffer(shares), counts), len(sums))
+        return pa.table({"digest": pa.array([digests[i : i + 16] for i in range(0, len(digests), 16)], pa.binary()), "share": sums})
+
+    portions = word_portions(df, text, int(buckets.sum()) // SLICE_WORDS + 1)
+    weighed = portions.groupBy("slice").applyInArrow(weigh, "portion long, digests binary, counts binary, texts binary, shares binary")
+    return weighed.groupBy("portion").applyInArrow(add, "digest binary, share double").groupBy("digest").agg(F.min("share").alias("share"))
+
+
+def likelihoods(documents: DataFrame, text: str = "text") -> DataFrame:
+    """Adds what :func:`score` adds, for the words themselves instead of their buckets, under a model of ``documents``."""
+    buckets = summed_over_tasks(documents.select(text), BUCKETS, count_words)
+    shares = cut(word_shares(documents, text, buckets).select(F.col("digest").alias("_digest"), F.col("share").alias("_share")))
+    scored = score(documents, text, train(documents, text, buckets)).withColumn("_digest", text_digest(text))
+    return (
+        join_small(scored, shares, "_digest", "left")
+        .withColumn("log_probability", F.col("log_probability") + F.col("_share"))
+        .withColumn("mean_log_probability", F.try_divide("log_probability", "n_words"))
+        .drop("_digest", "_share")
+    )
+
+
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pseudo-likelihood of every document under a model of all documents."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return score(documents, "text", train(documents)).drop("text")
+    return likelihoods(documents).drop("text")

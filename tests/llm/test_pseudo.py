@@ -52,3 +52,17 @@ def test_odd_rows_and_an_empty_table(texts):
     assert [(rows[i].n_words, rows[i].log_probability, rows[i].mean_log_probability) for i in (1000, 1001)] == [(0, 0.0, None)] * 2
     assert rows[1002].n_words == 100_000 and rows[1003].log_probability < 0
     assert pseudo.score(texts.limit(0), "text", parameters).collect() == []
+
+
+def test_a_rare_word_is_less_likely_than_a_frequent_one_in_its_bucket(spark, monkeypatch):
+    monkeypatch.setattr(pseudo, "PORTION_WORDS", 100)
+    monkeypatch.setattr(pseudo, "SLICE_WORDS", 100)
+    names = [f"v{i}" for i in range(5000)]
+    _, hashes, _ = next(pseudo.word_hashes(pseudo.pa.array([" ".join(names)])))
+    buckets = hashes[0] % np.uint64(pseudo.BUCKETS)
+    frequent, rare = (names[i] for i in np.flatnonzero(buckets == buckets[0])[:2])
+    rows = [(i, f"{frequent} " * 9, None) for i in range(111)] + [(1000, frequent, None), (1001, rare, None), (1001, rare, None), (None, None, None)]
+    found = pseudo.likelihoods(spark.createDataFrame(rows, SCHEMA).drop("n_words")).collect()
+    assert len(found) == len(rows)
+    score = {row.doc_id: row.log_probability for row in found}
+    assert score[1000] - score[1001] == pytest.approx(np.log(1000 / 2)) and score[None] == 0
