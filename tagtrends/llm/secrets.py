@@ -12,7 +12,7 @@ texts, and are counted per text, so a trigram that occurs almost everywhere
 costs no task more than its share.
 
 Defined results: null texts are empty and hold nothing; rows with a null key
-are only scanned by rules without trigrams; repeated rows each get their spans.
+have no postings, so every rule scans them; repeated rows each get their spans.
 """
 
 from __future__ import annotations
@@ -174,7 +174,7 @@ def find_secrets(df: DataFrame, key: str, text: str, rules: tuple[Rule, ...] = R
     found = []
     for place, rule in enumerate(rules):
         if trigram_choices(rule.pattern):
-            worthwhile = F.array_contains("_kinds", rule.kind)
+            worthwhile = F.array_contains("_kinds", rule.kind) | F.col("_key").isNull()
         else:
             worthwhile = words.rlike(rule.pattern)
         found.append(F.when(worthwhile, rule_spans(words, rule, place)))
