@@ -29,9 +29,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    classes = jaccard.near_duplicate_classes(docs, "doc_id", "text")
-    return join_small(docs, cut(classes.filter("doc_id != class_id").select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near-duplicates, that with the smallest id."""
+    rows = jaccard.numbered(docs)
+    copies = jaccard.row_classes(rows, "doc_id", "text").filter("_row != first_row").select("_row")
+    return join_small(rows, cut(copies), "_row", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

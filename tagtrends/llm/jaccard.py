@@ -17,13 +17,15 @@ each step stays in proportion to the documents, however many copies there are.
 Buckets and groups beyond a block are divided into pairs of blocks.
 
 Defined results: a text of one to four words has one shingle of all its words;
-texts without words, nulls included, count as equal to each other; rows with a
-null key are left out; rows that repeat a key count as copies.
+texts without words, nulls included, count as equal to each other.  Keys that
+are null or repeated don't tell rows apart; :func:`numbered` gives every row a
+number that does.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +37,7 @@ from tagtrends.llm.blocks import across, blocks_of, each_group, local_roots, pac
 from tagtrends.llm.joins import join_small
 from tagtrends.llm.words import mix, word_hashes
 from tagtrends.operators.components import link_components
-from tagtrends.operators.lineage import cut
+from tagtrends.operators.lineage import checkpoint_dir, cut
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -173,7 +175,8 @@ def near_duplicate_classes(
 
     ``n_links`` counts the other rows whose shingle sets have at least the
     given Jaccard similarity.  ``class_id`` is the smallest key that can be
-    reached over such links.  ``key`` is an integer column.
+    reached over such links.  ``key`` is an integer column that tells rows
+    apart; rows without one are left out.
     """
     bands, rows = bands_for(similarity, recall)
     texts = df.filter(F.col(key).isNotNull()).select(
@@ -226,6 +229,34 @@ def near_duplicate_classes(
     )
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a number for each row in ``_row``, stored so that every later read finds the same one."""
+    path = f"{checkpoint_dir(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def row_classes(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per row of the :func:`numbered` ``rows``: ``_row``, its key, ``first_row``, ``class_id`` and ``n_links``.
+
+    ``first_row`` is the row of its class with the smallest key, and
+    ``class_id`` that key.  Nulls come last, and equal keys by row number.
+    """
+    classes = near_duplicate_classes(rows.select("_row", text), "_row", text).withColumnRenamed("class_id", "_class")
+    classes = cut(classes.join(rows.select("_row", F.col(key).alias("_key")), "_row"))
+    order = F.struct(F.col("_key").isNull().alias("none"), F.col("_key").alias("key"), F.col("_row").alias("row"))
+    firsts = cut(classes.filter("n_links > 0").groupBy("_class").agg(F.min(order).alias("_first")))
+    linked = F.col("_first").isNotNull()
+    return join_small(classes, firsts, "_class", "left").select(
+        "_row",
+        F.col("_key").alias(key),
+        F.when(linked, F.col("_first.row")).otherwise(F.col("_row")).alias("first_row"),
+        F.when(linked, F.col("_first.key")).otherwise(F.col("_key")).alias("class_id"),
+        "n_links",
+    )
+
+
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class and number of near-duplicates of every document."""
-    return near_duplicate_classes(spark.read.parquet(f"{tables_dir}/documents.parquet"), "doc_id", "text")
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    return row_classes(numbered(documents), "doc_id", "text").select("doc_id", "class_id", "n_links")

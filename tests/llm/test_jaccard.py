@@ -72,3 +72,12 @@ def test_empty_table_and_repeated_rows(spark):
     rows = spark.createDataFrame([(1, "a b c d e f", None), (1, "a b c d e f", None), (None, "a", None)], SCHEMA)
     assert [(row.id, row.class_id, row.n_links) for row in jaccard.near_duplicate_classes(rows, "id", "text").collect()] == [(1, 1, 1)] * 2
     assert jaccard.near_duplicate_classes(rows.limit(0), "id", "text").collect() == []
+
+
+def test_rows_with_null_and_repeated_keys_are_told_apart(spark, tmp_path):
+    one, other = "a b c d e f g", "h i j k l m n"
+    rows = [(7, one), (7, one), (7, other), (None, other), (None, "o p q"), (None, "r s t"), (None, "r s t"), (3, one)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = [tuple(row) for row in jaccard.document_classes(spark, str(tmp_path)).collect()]
+    expected = [(7, 3, 2), (7, 3, 2), (3, 3, 2), (7, 7, 1), (None, 7, 1), (None, None, 0), (None, None, 1), (None, None, 1)]
+    assert sorted(found, key=str) == sorted(expected, key=str)

@@ -56,3 +56,11 @@ def test_run_gives_the_last_stage(spark, folder):
 def test_stages_accept_an_empty_table(spark, folder, stage):
     nothing = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     assert stage(spark, nothing, folder).collect() == []
+
+
+def test_one_row_stays_of_each_group_whatever_the_ids(spark, folder):
+    one, other = "a b c d e f g", "h i j k l m n"
+    rows = [(7, one), (7, one), (7, other), (None, other), (None, "r s t"), (None, "r s t"), (3, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.without_near_duplicates(spark, docs, folder).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(3, one), (7, other), (None, "r s t")], key=str)
