@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrends.functions import tags as T
+from tagtrends.plans.films import MEASURES
 from tagtrends.plans.ratings import genre_ratings, tagged_rows
 from tagtrends.sinks.catalog import (
     check_table,
@@ -49,7 +50,7 @@ def rating_job(
     Returns a summary with the number of records read and the number
     dropped because their genres text was invalid (also logged).
     """
-    films = read_film_exports(spark, input_path)
+    films = read_film_exports(spark, input_path, [text for text, _ in MEASURES.values()] + [T.GENRES.column])
     observation = Observation("invalid_genres")
     ratings = genre_ratings(films, observation=observation)
     publish_table(ratings, table, output_path, [PARTITION], max_files)

@@ -16,6 +16,7 @@ state of one clean run.  Names and paths are quoted before they reach SQL.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,26 @@ class TableMismatch(ValueError):
     """An existing table differs in schema, partitioning or location."""
 
 
+class InvalidName(ValueError):
+    """A table name that the catalog cannot hold, or whose database doesn't exist."""
+
+
+def check_name(spark: SparkSession, table: str) -> None:
+    """Rejects names other than ``table`` and ``database.table``, of letters, digits and underscores, in an existing database."""
+    parts = table.split(".")
+    if len(parts) > 2 or not all(re.fullmatch("[A-Za-z0-9_]+", part) for part in parts):
+        raise InvalidName(f"not a table name: {table!r}")
+    if len(parts) == 2 and not spark.catalog.databaseExists(parts[0]):
+        raise InvalidName(f"no database named {parts[0]!r}")
+
+
 def quote_name(name: str) -> str:
     """A table or column name as one quoted SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def quote_table(name: str) -> str:
-    """A table name, after its database or catalog if any (``db.table``), as a quoted SQL identifier."""
+    """A table name, after its database if any (``db.table``), as a quoted SQL identifier."""
     return ".".join(quote_name(part) for part in name.split("."))
 
 
@@ -83,7 +97,8 @@ def _columns(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def _location(spark: SparkSession, table: str) -> str | None:
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The folder that a catalog table stands for."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)}").collect()
     for r in rows:
         if r["col_name"] == "Location":
@@ -118,7 +133,7 @@ def check_table(
     wanted = _ordered_schema(schema, partition_cols)
     if _columns(existing) != _columns(wanted):
         raise TableMismatch(f"table {table} has schema {existing.simpleString()}, not {wanted.simpleString()}")
-    location = _location(spark, table)
+    location = table_location(spark, table)
     if location is None or not _same_place(location, path):
         raise TableMismatch(f"table {table} is located at {location}, not {path}")
     return True
@@ -171,9 +186,11 @@ def publish_table(
 ) -> None:
     """Write ``df`` as a partitioned table and register it with its partitions.
 
-    A mismatched existing table is rejected before anything is written.
+    An invalid name (:func:`check_name`) and a mismatched existing table are
+    rejected before anything is written.
     """
     spark = df.sparkSession
+    check_name(spark, table)
     check_table(spark, table, df.schema, path, partition_cols)
     write_partitions(df, path, partition_cols, max_files)
     register_table(spark, table, df.schema, path, partition_cols)

@@ -1,8 +1,10 @@
 import datetime as dt
 import os
 
+import pytest
+
 from tagtrends.plans.films import FILM_COLUMNS
-from tagtrends.sources.exports import read_film_exports, read_jsonl
+from tagtrends.sources.exports import read_csv_by_header, read_film_exports, read_jsonl
 
 
 def _cell(v):
@@ -37,6 +39,35 @@ def test_nested_csv_exports_round_trip(spark, scratch):
     assert "year" not in read_film_exports(spark, scratch).columns
 
 
+def test_columns_are_found_by_name_in_each_file(spark, scratch):
+    # Made-up files that agree neither in the order nor in the number of their columns.
+    files = {
+        "a.csv": 'id,title,votes\n1,"One, ""1""",10\n2,,20\n',
+        "b.csv": '"votes",extra,id\n30,"x\ny",3\n',
+        "sub/c.csv": "title\nFour\n\nFive\n",
+        "sub/d.csv": "\ufeffid,title\n",
+        "sub/e.csv": "",
+        "sub/f.csv": "title,id\n" + "".join(f"t{i},{i}\n" for i in range(100, 25_000)),
+    }
+    os.makedirs(f"{scratch}/sub")
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    found = read_csv_by_header(spark, scratch, ["id", "title", "votes"], recursive=True).drop("file_path")
+    long = found.filter("title LIKE 't%'")
+    assert long.count() == 24_900 and long.filter("title != concat('t', id) OR votes IS NOT NULL").isEmpty()
+    expected = {("1", 'One, "1"', "10"), ("2", None, "20"), ("3", None, "30"), (None, "Four", None), (None, "Five", None)}
+    assert {tuple(r) for r in found.filter("title IS NULL OR title NOT LIKE 't%'").collect()} == expected
+
+
+def test_a_wider_file_is_an_error(spark, scratch):
+    with open(f"{scratch}/wide.csv", "w") as f:
+        f.write("a,b,c\n1,2,3\n")
+    assert read_csv_by_header(spark, scratch, ["c"], file_columns=3).first()["c"] == "3"
+    with pytest.raises(Exception, match="more than 2 columns"):
+        read_csv_by_header(spark, scratch, ["c"], file_columns=2).collect()
+
+
 def test_jsonl_types_are_inferred(spark, scratch):
     path = os.path.join(scratch, "golden.jsonl")
     with open(path, "w") as f:
