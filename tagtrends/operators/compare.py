@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtrends.operators.lineage import cut
+
 
 def reconcile_tables(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts of rows found only in ``left`` and only in ``right``.
@@ -63,6 +65,55 @@ def accept_by_year(published: DataFrame, expected: DataFrame, keys: Sequence[str
     )
 
 
+def changed_rows(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], tolerances: dict[str, float], partition: str = "year", buckets: int = 256
+) -> DataFrame:
+    """Every row that was added, removed or changed between two states of a table, with its values on both sides.
+
+    ``keys`` identify a row, NULL being a key like any other.  Of the measures
+    in ``tolerances``, numbers that agree within that relative tolerance are
+    the same, and so are two NULLs.  ``change`` is ``added``, ``removed`` or
+    ``changed``; ``before_`` and ``after_`` columns are NULL where the row is
+    absent.
+
+    First each side is reduced to checksums by partition and hash bucket of
+    the key, which depend neither on the order of the rows nor on the files
+    they are in.  Only partitions with a difference are read again, and only
+    rows of differing buckets are shuffled and joined.
+    """
+    measures = list(tolerances)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("_bucket")
+
+    def checksums(df: DataFrame, name: str) -> DataFrame:
+        row = [F.bit_xor(F.xxhash64(*keys, *measures, F.lit(seed))) for seed in (0, 1)]
+        return df.groupBy(partition, bucket).agg(F.struct(F.count(F.lit(1)), *row).alias(name))
+
+    sums = checksums(before, "_old").join(checksums(after, "_new"), [partition, "_bucket"], "full_outer")
+    differing = sums.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(partition, "_bucket")
+    differing = cut(differing)
+    partitions = [row[0] for row in differing.select(partition).distinct().collect()]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        some = df.filter(F.col(partition).isin(partitions)).withColumn("_bucket", bucket)
+        return some.join(differing, [partition, "_bucket"], "left_semi").select(
+            F.struct(*keys).alias("_key"), F.struct(partition, *measures).alias(name)
+        )
+
+    both = side(before, "_old").join(side(after, "_new"), "_key", "full_outer")
+    same = F.lit(True)
+    for measure, tolerance in tolerances.items():
+        a, b = F.col("_old")[measure], F.col("_new")[measure]
+        near = F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b))
+        same = same & (a.eqNullSafe(b) | F.coalesce(near, F.lit(False)))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(~same, "changed")
+    return both.withColumn("change", change).filter("change IS NOT NULL").select(
+        F.coalesce(F.col("_new")[partition], F.col("_old")[partition]).alias(partition),
+        *[F.col("_key")[key].alias(key) for key in keys],
+        "change",
+        *[F.col(side)[measure].alias(f"{name}_{measure}") for name, side in (("before", "_old"), ("after", "_new")) for measure in measures],
+    )
+
+
 def merge_latest(
     stored: DataFrame | None, batch: DataFrame, key: str = "id", order: str = "exported_at"
 ) -> DataFrame:

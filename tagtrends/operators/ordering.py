@@ -44,3 +44,25 @@ def with_previous(
 
     joined = staged.join(carried, [key, b], "left")
     return joined.withColumn(name, F.coalesce("_lag", "_carry")).drop(b, "_lag", "_carry")
+
+
+def sums_before(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, values: Sequence[str]) -> DataFrame:
+    """For every ``order`` of each key: the sums of ``values`` over the key's rows with a smaller ``order``.
+
+    Rows with the same ``order`` don't count for each other.  A sum is NULL
+    where no earlier row has a value.  ``bucket`` must be monotone in
+    ``order``: running sums go over the rows of a bucket and over whole
+    buckets, so even a key with very many rows never fills one task.
+    """
+    b = "_bucket"
+    totals = df.groupBy(*keys, order).agg(*[F.sum(v).alias(v) for v in values]).withColumn(b, bucket)
+    inside = Window.partitionBy(*keys, b).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    outside = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    whole = totals.groupBy(*keys, b).agg(*[F.sum(v).alias(v) for v in values])
+    carried = whole.select(*keys, b, *[F.sum(v).over(outside).alias(f"_carried_{v}") for v in values])
+    near = totals.select(*keys, order, b, *[F.sum(v).over(inside).alias(v) for v in values])
+
+    def both(v: str) -> Column:
+        return F.coalesce(F.col(v) + F.col(f"_carried_{v}"), F.col(v), F.col(f"_carried_{v}")).alias(v)
+
+    return near.join(carried, [*keys, b]).select(*keys, order, *[both(v) for v in values])

@@ -9,6 +9,7 @@ from tagtrends.functions import sql as Q
 from tagtrends.functions import tags as T
 from tagtrends.functions.text import date_key
 from tagtrends.operators import series
+from tagtrends.operators.ordering import sums_before
 from tagtrends.plans.films import read_films, with_measures
 from tagtrends.plans.ratings import tagged_rows
 
@@ -63,6 +64,21 @@ def genre_rating_by_export_day(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def rating_at_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each film record, its genres' cumulative votes and rating as they were known when it was exported.
+
+    Only records exported before it count, whatever their release day.
+    Copies of a record are summed up first, so each record is joined once.
+    """
+    keys = T.GENRES.names
+    rows = tagged_rows(read_films(spark, tables_dir), T.GENRES, ["id", "exported_at", "day", "votes", "rating"])
+    records = rows.groupBy("id", "exported_at", *keys).agg(*series.weighted_sums("votes", "rating"))
+    known = sums_before(records, keys, "exported_at", F.to_date("exported_at"), ["w", "vw"])
+    return records.select("id", "exported_at", *keys).join(known, ["exported_at", *keys]).select(
+        "id", "exported_at", *keys, F.col("w").alias("known_vote_count"), series.mean_rating("vw", "w").alias("known_vote_average")
+    )
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) --
 
 WEEKLY_GAINERS_SQL = f"""
@@ -90,3 +106,12 @@ SELECT export_day, CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date, genre_id, g
   sum(w) OVER p AS vote_count, sum(vw) OVER p / NULLIF(sum(w) OVER p, 0) AS vote_average
 FROM k WINDOW p AS (PARTITION BY export_day, genre_id, genre_name ORDER BY day)
 """
+
+RATING_AT_EXPORT_SQL = f"""
+WITH tr AS (
+  SELECT * FROM ({Q.tag_rows_sql(T.GENRES, f"({Q.MEASURED_FILMS_SQL})", "id, exported_at, day, votes, rating")}) WHERE day IS NOT NULL)
+SELECT DISTINCT id, exported_at, genre_id, genre_name, sum(votes) OVER p AS known_vote_count,
+  sum(votes * rating) OVER p / NULLIF(sum(votes) OVER p, 0) AS known_vote_average
+FROM tr WINDOW p AS (PARTITION BY genre_id, genre_name ORDER BY exported_at
+  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""

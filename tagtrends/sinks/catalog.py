@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -211,6 +212,17 @@ def read_partitions(
     return df
 
 
+def read_existing(spark: SparkSession, path: str, schema: str | None = None, format: str = "parquet") -> DataFrame | None:
+    """The files under ``path``, or None if nothing has been written there yet."""
+    reader = spark.read.format(format)
+    try:
+        return (reader if schema is None else reader.schema(schema)).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_partitioned_folder(spark: SparkSession, path: str) -> DataFrame:
     """A partitioned Parquet folder read by path, partition columns inferred."""
     return spark.read.parquet(path)

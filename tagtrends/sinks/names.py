@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,17 +31,11 @@ def full_name(spark: SparkSession, table: str) -> str:
 
 def _latest(spark: SparkSession, register: str, name: str):
     """The latest entry of ``name``, with the number of the latest entry of all."""
-    try:
-        entries = spark.read.schema(_ENTRY).json(register)
-        own = F.col("name") == name
-        return entries.agg(
-            F.max("entry").alias("last"),
-            F.max(F.when(own, F.struct("entry", "location", "columns", "partition_columns"))).alias("found"),
-        ).first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    entries = catalog.read_existing(spark, register, _ENTRY, "json")
+    if entries is None:
         return None
+    own = F.when(F.col("name") == name, F.struct("entry", "location", "columns", "partition_columns"))
+    return entries.agg(F.max("entry").alias("last"), F.max(own).alias("found")).first()
 
 
 def _add(spark: SparkSession, register: str, table: str, *values) -> None:

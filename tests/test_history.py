@@ -1,6 +1,6 @@
 import datetime as dt
 
-from tagtrends.operators.compare import accept_by_year
+from tagtrends.operators.compare import accept_by_year, changed_rows
 from tagtrends.plans import history, warehouse
 from tagtrends.plans.films import FILM_COLUMNS, RECORD_COLUMNS
 
@@ -77,3 +77,46 @@ def test_acceptance_counts_matches_and_leftovers_by_year(spark):
     expected = spark.createDataFrame([(20200101, 1, 5.0 + 1e-12), (20200102, 1, 5.1), (20200103, 1, None), (20220101, 1, 1.0)], schema)
     found = accept_by_year(published, expected, ["date", "genre_id"], ["v"]).collect()
     assert {tuple(r) for r in found} == {(2020, 1, 2, 2), (2021, 0, 1, 0), (2022, 0, 0, 1)}
+
+
+def test_records_see_what_was_known_of_their_genres_before(spark, scratch):
+    tagged = {"release_date": "2020-01-01", "vote_average": "8"}
+    films = [
+        ("1", "2024-03-01 10:00", "10", tagged | {"genres": f"[{A},{A}]"}),  # a repeated tag counts twice
+        ("1", "2024-03-01 10:00", "10", tagged | {"genres": f"[{A},{A}]"}),  # and so does a copy
+        ("2", "2024-03-01 10:00", "7", tagged | {"genres": f"[{A}]"}),  # the same instant doesn't count
+        ("3", "2024-03-01 12:00", "n/a", tagged | {"genres": f"[{A},{B}]"}),
+        ("4", "2024-03-05 10:00", "3", tagged | {"vote_average": "1", "genres": f"[{A},{B}]"}),
+        ("5", "2024-03-05 11:00", "3", tagged | {"release_date": "TBA", "genres": f"[{A}]"}),
+        ("6", "2024-03-06 11:00", "3", tagged | {"release_date": "1990-01-01", "genres": f"[{A}]"}),
+    ]
+    found = history.rating_at_export(spark, _write_films(spark, scratch, films)).collect()
+    assert sorted((r["id"], r["genre_name"], r["known_vote_count"], r["known_vote_average"]) for r in found) == [
+        ("1", "Alpha", None, None),
+        ("2", "Alpha", None, None),
+        ("3", "Alpha", 47.0, 8.0),
+        ("3", "Beta", None, None),
+        ("4", "Alpha", 47.0, 8.0),
+        ("4", "Beta", None, None),
+        ("6", "Alpha", 50.0, (47 * 8 + 3) / 50),
+    ]
+
+
+def test_changed_rows_between_two_states(spark):
+    schema = "date int, name string, v double, w double, year int"
+    old = [(20200101, "a", 1.0, None, 2020), (20200101, "b", 2.0, 1.0, 2020), (20200102, None, 3.0, 3.0, 2020), (20210101, "a", 5.0, 5.0, 2021)]
+    new = [(20200101, "a", 1.0 + 1e-13, None, 2020), (20200101, "b", 2.1, 1.0, 2020), (20200102, None, 3.0, None, 2020), (20220101, "a", 5.0, 5.0, 2022)]
+    a, b = spark.createDataFrame(old, schema), spark.createDataFrame(new, schema).repartition(3)
+
+    def changes(before, after):
+        return {tuple(row) for row in changed_rows(before, after, ["date", "name"], {"v": 1e-12, "w": 0.0}).collect()}
+
+    assert changes(a, b) == {
+        (2020, 20200101, "b", "changed", 2.0, 1.0, 2.1, 1.0),
+        (2020, 20200102, None, "changed", 3.0, 3.0, 3.0, None),
+        (2021, 20210101, "a", "removed", 5.0, 5.0, None, None),
+        (2022, 20220101, "a", "added", None, None, 5.0, 5.0),
+    }
+    swapped = {"added": "removed", "removed": "added", "changed": "changed"}
+    assert changes(b, a) == {(*row[:3], swapped[row[3]], *row[6:], *row[4:6]) for row in changes(a, b)}
+    assert changes(a, a.repartition(5)) == set() == changes(a.limit(0), a.limit(0))
