@@ -1,13 +1,14 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagtrends.operators.compare import reconcile_tables
 from tagtrends.plans.films import FILM_COLUMNS
 from tagtrends.plans.job import apply_new_exports, rating_job
 from tagtrends.plans.ratings import genre_ratings
-from tagtrends.sinks.catalog import read_partitions, write_partitions
+from tagtrends.sinks.catalog import publish_table, read_partitions, write_partitions
 from tagtrends.sources.exports import read_jsonl
 
 HEADER = FILM_COLUMNS + ["exported_at"]
@@ -77,7 +78,8 @@ def test_late_batch_rewrites_only_affected_years(spark, scratch):
     _write(root, "exports/2023/01/01/films_00001.csv", FIRST)
     rating_job(spark, root, out, "job_two")
     before = _listing(out)
-    years = apply_new_exports(spark, _as_films(spark, FIRST + LATER), _as_films(spark, LATER), out, "job_two")
+    for _ in range(2):  # a repeated batch replaces itself
+        years = apply_new_exports(spark, _as_films(spark, LATER), out, "job_two", "2024-01")
     assert years == (2019, 2021)
     after = _listing(out)
     assert after["year=2018"] == before["year=2018"]
@@ -87,6 +89,30 @@ def test_late_batch_rewrites_only_affected_years(spark, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_batches_add_up_until_the_job_runs_again(spark, scratch):
+    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    _write(root, "exports/2023/01/01/films_00001.csv", FIRST)
+    rating_job(spark, root, out, "job_four")
+    assert apply_new_exports(spark, _as_films(spark, LATER[:1]), out, "job_four", "a") == (2019, 2020)
+    assert apply_new_exports(spark, _as_films(spark, LATER[1:]), out, "job_four", "b") == (2020, 2021)
+    assert apply_new_exports(spark, _as_films(spark, FIRST[2:]), out, "job_four", "invalid genres only") is None
+    want = sorted(map(tuple, genre_ratings(_as_films(spark, FIRST + LATER)).collect()))
+    assert sorted(map(tuple, spark.read.table("job_four").collect())) == want
+    _write(root, "exports/2024/01/01/films_00001.csv", LATER)
+    rating_job(spark, root, out, "job_four")
+    assert sorted(map(tuple, spark.read.table("job_four").collect())) == want
+
+
+def test_late_batches_need_the_sums_of_the_job(spark, scratch):
+    _write(scratch, "in/films_1.csv", FIRST[2:])  # no valid genres: an empty table
+    assert rating_job(spark, f"{scratch}/in", f"{scratch}/out", "job_five") == {"records": 1, "invalid_genres": 1}
+    assert spark.read.table("job_five").isEmpty()
+    assert apply_new_exports(spark, _as_films(spark, LATER), f"{scratch}/out", "job_five", "a") == (2020, 2021)
+    publish_table(genre_ratings(_as_films(spark, FIRST)), "job_six", f"{scratch}/other")
+    with pytest.raises(ValueError, match="publish the table"):
+        apply_new_exports(spark, _as_films(spark, LATER), f"{scratch}/other", "job_six", "a")
+
+
 def test_rerun_after_a_stopped_attempt_is_clean(spark, scratch):
     root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     _write(root, "exports/2023/01/01/films_00001.csv", FIRST + LATER)
