@@ -18,6 +18,7 @@ have no postings, so every rule scans them; repeated rows each get their spans.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as op
 from re import _parser as parser
@@ -60,6 +61,8 @@ MORE_RULES = (
 RULES = BASE_RULES + MORE_RULES
 # Exact strings that a part of a pattern may stand for before it counts as open.
 CHOICES = 64
+# Code points of a text that are taken together when secrets are cut out of it.
+BLOCK = 1024
 REPLACEMENT = "[secret]"
 
 
@@ -140,6 +143,28 @@ def candidates(df: DataFrame, key: str, text: str, rules: tuple[Rule, ...]) -> D
     )
 
 
+def _running(items: Column, most: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each item of an array combined with all items before it; ``most`` is at least their number.
+
+    Every round looks twice as far back, so the work grows hardly faster than
+    the array.
+    """
+
+    def look_back(state: Column, power: Column) -> Column:
+        def join(item: Column, at: Column) -> Column:
+            earlier = F.get(state, at - F.pow(F.lit(2), power).cast("int"))
+            return F.when(earlier.isNull(), item).otherwise(combine(earlier, item))
+
+        return F.transform(state, join)
+
+    return F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(most + 1)).cast("int")), items, look_back)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def rule_spans(text: Column, rule: Rule, place: int) -> Column:
     """The rule's spans in ``text``: structs of start, the rule's place, end and kind.
 
@@ -150,19 +175,21 @@ def rule_spans(text: Column, rule: Rule, place: int) -> Column:
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     values = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else matches
     parts = F.arrays_zip(matches.alias("found"), values.alias("value"), F.split(text, rule.pattern, -1).alias("gap"))
-    none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["found"])
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        long_enough = F.length(part["value"]) >= rule.characters
-        return F.struct(
-            F.coalesce(end, state["at"]).alias("at"),
-            F.when(long_enough, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
-        )
-
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+    sizes = F.transform(
+        F.filter(parts, lambda part: part["found"].isNotNull()),
+        lambda part: F.struct(
+            (F.length(part["gap"]) + F.length(part["found"])).alias("end"),
+            F.length(part["found"]).alias("length"),
+            (F.length(part["value"]) >= rule.characters).alias("kept"),
+        ),
+    )
+    ends = _running(sizes, F.length(text), lambda a, b: F.struct((a["end"] + b["end"]).alias("end"), b["length"], b["kept"]))
+    return F.transform(
+        F.filter(ends, lambda match: match["kept"]),
+        lambda match: F.struct(
+            (match["end"] - match["length"]).alias("start"), F.lit(place).alias("place"), match["end"].alias("end"), F.lit(rule.kind).alias("kind")
+        ),
+    )
 
 
 def find_secrets(df: DataFrame, key: str, text: str, rules: tuple[Rule, ...] = RULES, out: str = "secrets") -> DataFrame:
@@ -183,21 +210,29 @@ def find_secrets(df: DataFrame, key: str, text: str, rules: tuple[Rule, ...] = R
 
 
 def redact(text: str, spans: str) -> Column:
-    """The text with every span, or chain of overlapping spans, replaced by ``REPLACEMENT``."""
-
-    def step(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        between = F.substring(F.col(text), state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(apart, F.concat(state["done"], between, F.lit(REPLACEMENT))).otherwise(state["done"]).alias("done"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    rest = F.aggregate(
-        spans, start, step, lambda state: F.concat(state["done"], F.substring(F.col(text), state["at"] + 1, F.length(text)))
-    )
-    return F.when(F.size(spans) > 0, rest).otherwise(F.col(text))
+    """The text with every span, or chain of overlapping spans, replaced by ``REPLACEMENT``.
+
+    Finding a position means counting code points from the start, so the text
+    is divided into blocks first, and what lies between the spans is taken
+    from those.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        count = F.greatest(F.ceil(end / BLOCK).cast("int") - first, F.lit(0))
+        return F.substring(F.array_join(F.slice(blocks, first + 1, count), ""), start % BLOCK + 1, end - start)
+
+    def rebuild(parts: Column) -> Column:
+        def replaced(span: Column, at: Column) -> Column:
+            done = F.coalesce(F.get(parts["reach"], at - 1), F.lit(0))
+            return F.when(span["start"] >= done, F.concat(piece(parts["blocks"], done, span["start"]), F.lit(REPLACEMENT)))
+
+        rest = piece(parts["blocks"], F.element_at(parts["reach"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(F.col(spans), replaced), ""), rest)
+
+    reach = _running(F.transform(spans, lambda span: span["end"]), F.size(spans), F.greatest)
+    return F.when(F.size(spans) > 0, _once(F.struct(blocks.alias("blocks"), reach.alias("reach")), rebuild)).otherwise(F.col(text))
 
 
 def _written(spans: Column) -> Column:
