@@ -157,7 +157,7 @@ def warc_records(source: ArchiveBytes) -> Iterator[dict]:
             continue
         revisit = header["warc-type"] == "revisit"
         yield {
-            "record_id": header["warc-record-id"].strip("<>"),
+            "record_id": header.get("warc-record-id", "").strip("<>") or None,
             "record_type": header["warc-type"],
             "url": header.get("warc-target-uri"),
             "ip": header.get("warc-ip-address"),
@@ -235,36 +235,32 @@ def mark_revisits(captures: DataFrame, preference: Column) -> DataFrame:
 
 
 def warc_bytes() -> Column:
-    """A capture as a WARC 1.1 record, up to the last line feed."""
+    """A capture as a WARC 1.1 record, up to the last line feed; null columns leave their header lines out."""
     revisit = F.col("record_type") == "revisit"
     payload = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
-    profile = F.concat(
-        F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: <"),
-        "refers_to",
-        F.lit(">\r\n"),
-    )
+
+    def field(name: str, value: Column) -> Column:
+        """A header line, or nothing for an absent value."""
+        return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
+
+    http_head = F.coalesce("http_head", F.lit(b""))
+    payload = F.coalesce(payload, F.lit(b""))
     head = F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: "),
-        "record_type",
-        F.lit("\r\nWARC-Record-ID: <"),
-        "record_id",
-        F.lit(">\r\nWARC-Date: "),
-        "captured_at",
-        F.lit("\r\nWARC-Target-URI: "),
-        "url",
-        F.lit("\r\nWARC-IP-Address: "),
-        "ip",
-        F.lit("\r\nWARC-Identified-Payload-Type: "),
-        "mime",
-        F.lit("\r\nWARC-Payload-Digest: sha1:"),
-        "payload_digest",
-        F.lit("\r\n"),
-        F.when(revisit, profile).otherwise(""),
+        F.lit("WARC/1.1\r\n"),
+        field("WARC-Type", F.col("record_type")),
+        field("WARC-Record-ID", F.concat(F.lit("<"), "record_id", F.lit(">"))),
+        field("WARC-Date", F.col("captured_at")),
+        field("WARC-Target-URI", F.col("url")),
+        field("WARC-IP-Address", F.col("ip")),
+        field("WARC-Identified-Payload-Type", F.col("mime")),
+        field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
+        field("WARC-Profile", F.when(revisit, F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
+        field("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<"), "refers_to", F.lit(">")))),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "),
-        (F.octet_length("http_head") + F.octet_length(payload)).cast("string"),
+        (F.octet_length(http_head) + F.octet_length(payload)).cast("string"),
         F.lit("\r\n\r\n"),
     )
-    return F.concat(head.cast("binary"), "http_head", payload, F.lit(b"\r\n\r"))
+    return F.concat(head.cast("binary"), http_head, payload, F.lit(b"\r\n\r"))
 
 
 def write_warc(captures: DataFrame, path: str) -> None:
@@ -295,7 +291,10 @@ def payload_report(records: DataFrame, key: Column) -> DataFrame:
     responses = index.filter("refers_to is null").select(
         F.col("record_id").alias("refers_to"), F.col("key").alias("_key"), F.col("payload_bytes").alias("_bytes")
     )
-    return index.join(responses, "refers_to", "left").select(
+    # Only revisits are joined; all others would meet under the same null.
+    first = index.filter("refers_to is null").withColumns({"_key": F.lit(None).cast(index.schema["key"].dataType), "_bytes": F.lit(None).cast("long")})
+    again = index.filter("refers_to is not null").join(responses, "refers_to", "left")
+    return first.unionByName(again).select(
         "key",
         F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"),
         "payload_digest",

@@ -1,7 +1,9 @@
 """Near-duplicate vectors by range search in a pruned flat graph.
 
 1. Vectors are put into shards around centres.  A vector also joins the shards
-   whose border it is close to, so that near vectors share a shard.
+   whose border it is close to.  Two vectors in range are at most a known
+   distance apart, so at least one of them lies within half of it from the
+   border between them, and both share a shard.
 2. Inside a shard, every vector is linked with its nearest neighbours, except
    those that a neighbour already leads towards (robust pruning).
 3. A search starts at the shard's medoid, walks towards its vector and then
@@ -9,7 +11,8 @@
    itself one of the answers to its own search; a search that has missed it is
    repeated from the vector's own node.
 4. Similarities of the pairs found are checked in double precision.  Links are
-   counted, not written out.
+   counted, not written out: a pair counts for both of its vectors in the first
+   shard that they share.
 5. The adjacency lists of all shards, as far as they are in range, are united;
    their connected components are the groups of near-duplicates.
 
@@ -17,9 +20,9 @@ Pruning keeps, for any two vectors, a way on which each step comes closer to
 the target.  So the range search finds every near vector of its shard, and the
 united lists connect what links of any length connect, with few links each.
 
-Recall over the borders of shards is audited: a bounded sample of vectors is
-compared with all others, and if links are missing, the borders are widened,
-at most to the width at which no pair in range can be divided.
+Recall is audited: a bounded sample, first of vectors that have links and lie in
+several shards, is compared with all others, and if links are missing, the
+borders are widened.
 
 Defined results: vectors that are null, zero or not finite, and rows without a
 label, link with nothing and are their own component; equal vectors are
@@ -113,10 +116,20 @@ def range_search(similar: np.ndarray, links: np.ndarray, reach: float) -> np.nda
     return seen
 
 
+def met_before(centre: int, centres: pa.ListArray) -> np.ndarray:
+    """For all pairs of rows: whether both belong to a shard whose centre has a lower number."""
+    owner = np.repeat(np.arange(len(centres)), centres.value_lengths().to_numpy())
+    numbers = centres.flatten().to_numpy()
+    names, column = np.unique(numbers[numbers < centre], return_inverse=True)
+    belongs = np.zeros((len(centres), len(names)), np.float32)
+    belongs[owner[numbers < centre], column] = 1
+    return belongs @ belongs.T > 0
+
+
 def shard_links(table: pa.Table, cosine: float) -> pa.Table:
-    """Links within shards: per vector, how many it has in their home shards, and its pruned neighbours."""
+    """Links within shards: per vector, how many it has that no earlier shard counts, and its pruned neighbours."""
     points, members = unit(matrix(table["_vector"])), table["_member"].to_numpy()
-    copies, home = table["_copies"].to_numpy(), table["_home"].to_numpy(zero_copy_only=False)
+    copies, centres = table["_copies"].to_numpy(), table["_centres"].combine_chunks()
     # Anything in range of a vector can be reached by steps within twice the range.
     reach = math.cos(2 * math.acos(cosine))
     found = {"member": [members[:0]], "links": [copies[:0]], "neighbours": []}
@@ -127,9 +140,11 @@ def shard_links(table: pa.Table, cosine: float) -> pa.Table:
             continue
         rows, similar = rows[some], similar[np.ix_(some, some)]
         links = pruned_graph(similar, reach)
-        linked = range_search(similar, links, reach) & (similar >= cosine) & across(table, rows)
+        linked = range_search(similar, links, reach)
+        linked = (linked | linked.T) & (similar >= cosine) & across(table, rows)
+        linked &= ~met_before(table["_centre"][int(rows[0])].as_py(), centres.take(pa.array(rows)))
         found["member"].append(members[rows])
-        found["links"].append((linked & home[rows]) @ copies[rows])
+        found["links"].append(linked @ copies[rows])
         found["neighbours"] += [members[rows[one]] for one in links & (similar >= cosine)]
     return pa.table(
         {
@@ -141,7 +156,7 @@ def shard_links(table: pa.Table, cosine: float) -> pa.Table:
 
 
 def into_shards(distinct: DataFrame, centres: np.ndarray, border: float) -> DataFrame:
-    """One row per vector and shard: ``_shard``, and ``_home`` in that of the nearest centre.
+    """One row per vector and shard: ``_shard``, its ``_centre``, and all ``_centres`` that the vector belongs to.
 
     ``border`` is the distance from the plane between two centres up to which
     a vector belongs to both of their shards.
@@ -155,19 +170,24 @@ def into_shards(distinct: DataFrame, centres: np.ndarray, border: float) -> Data
             home = nearness.argmax(axis=1)
             behind = (nearness.max(axis=1)[:, None] - nearness) / widths[home]
             row, centre = np.nonzero(behind <= border)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_member").take(pa.array(row)), pa.array(centre), pa.array(home[row] == centre)],
-                ["_member", "_centre", "_home"],
-            )
+            ends = np.searchsorted(row, np.arange(len(behind) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(centre))
+            yield pa.RecordBatch.from_arrays([batch.column("_member"), lists], ["_member", "_centres"])
 
-    placed = distinct.select("_member", "_vector").mapInArrow(run, "_member long, _centre long, _home boolean")
-    return placed.join(distinct.select("_member", "_label"), "_member").withColumn("_shard", F.xxhash64("_label", "_centre"))
+    placed = distinct.select("_member", "_vector").mapInArrow(run, "_member long, _centres array<long>")
+    placed = placed.join(distinct.select("_member", "_label"), "_member").withColumn("_centre", F.explode("_centres"))
+    return placed.withColumn("_shard", F.xxhash64("_label", "_centre"))
 
 
-def recall(distinct: DataFrame, counted: DataFrame, cosine: float) -> float:
-    """The share of a bounded sample's links, found by comparing it with all vectors, that ``counted`` has."""
-    sample = distinct.orderBy(F.xxhash64("_member", F.lit("audit")), "_member").limit(AUDITED)
-    rows = sample.join(counted, F.col("_member") == F.col("member"), "left").select("_member", "_label", "_vector", "links").toArrow()
+def recall(distinct: DataFrame, counted: DataFrame, divided: DataFrame, cosine: float) -> float:
+    """The share of a bounded sample's links, found by comparing it with all vectors, that ``counted`` has.
+
+    Vectors with links come first, and of these the ``divided`` ones, which belong to several shards.
+    """
+    known = distinct.join(counted.withColumnRenamed("member", "_member"), "_member", "left")
+    known = known.join(divided.select("_member", F.lit(True).alias("_divided")), "_member", "left")
+    order = F.col("links").isNull(), F.col("_divided").isNull(), F.xxhash64("_member", F.lit("audit")), "_member"
+    rows = known.orderBy(*order).limit(AUDITED).select("_member", "_label", "_vector", "links").toArrow()
     if not len(rows):
         return 1.0
     points, labels, names = unit(matrix(rows["_vector"])), np.array(rows["_label"].to_pylist(), dtype=object), rows["_member"].to_numpy()
@@ -203,8 +223,7 @@ def near_duplicate_vectors(vectors: DataFrame, key: str, vector: str, label: str
     chosen = distinct.orderBy(F.xxhash64("_member"), "_member").limit(centres).select("_vector").toArrow()
     points = unit(matrix(chosen["_vector"])) if len(chosen) else np.zeros((1, 1))
 
-    # A pair in range lies at most this far apart, and so does the farther
-    # one from the border of the other's shard.  Most pairs are far closer.
+    # A pair in range lies at most this far apart.
     widest = math.sqrt(2 - 2 * cosine)
     border = widest / 2
     while True:
@@ -218,7 +237,8 @@ def near_duplicate_vectors(vectors: DataFrame, key: str, vector: str, label: str
 
         found = cut(met.groupBy("_pack").applyInArrow(search, "member long, links long, neighbours array<long>"))
         counted = cut(found.groupBy("member").agg(F.sum("links").alias("links")).filter("links > 0"))
-        if border >= widest or recall(distinct, counted, cosine) == 1:
+        divided = placed.filter("size(_centres) > 1").select("_member").distinct()
+        if border >= widest or recall(distinct, counted, divided, cosine) == 1:
             break
         border = min(widest, border * 1.5)
 

@@ -82,3 +82,16 @@ def test_damaged_archives_name_their_file(spark, scratch, spoil, message):
     write(scratch, "bad.arc.gz", spoil(arc(1, [(b"a", b"20200101000000", http(b"some text\nand more"))])))
     with pytest.raises(Exception, match=message):
         archives.read_arc(spark, scratch).collect()
+
+
+def test_absent_header_fields_stay_absent(spark, scratch):
+    # Captures made up for the test, as archives from elsewhere may hold them.
+    schema = "record_id string, record_type string, url string, ip string, captured_at string, mime string, refers_to string, http_head binary, payload binary, payload_digest string"
+    whole = ("urn:1", "response", "http://a", "192.0.2.1", "2020-01-01T00:00:00Z", "text/html", None, bytearray(b"HTTP/1.1 200 OK\r\n\r\n"), bytearray(b"one"), "X")
+    bare = ("urn:2", "response", None, None, None, None, None, None, bytearray(b"two"), None)
+    again = ("urn:3", "revisit", "http://c", None, None, None, None, None, None, "X")
+    archives.write_warc(spark.createDataFrame([whole, bare, again], schema), f"{scratch}/warc")
+    found = {row.record_id: row for row in archives.read_warc(spark, f"{scratch}/warc").collect()}
+    assert found.keys() == {"urn:1", "urn:2", "urn:3"}
+    assert (found["urn:2"].ip, found["urn:2"].url, bytes(found["urn:2"].payload)) == (None, None, b"two")
+    assert (found["urn:3"].record_type, found["urn:3"].refers_to, found["urn:3"].payload_digest) == ("revisit", None, "X")

@@ -47,6 +47,19 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch, block):
     assert {row.id: (row.n_links, row.component_id) for row in found} == by_hand(rows, 0.98)
 
 
+def test_rare_links_across_borders_count_at_both_ends(spark, monkeypatch):
+    monkeypatch.setattr(flatgraph, "SHARD_ROWS", 60)
+    noise = np.random.default_rng(12)
+    points = flatgraph.unit(noise.normal(size=(1500, 24)))
+    for i in range(0, 400, 2):  # pairs just within range, many of them divided by a border
+        aside = noise.normal(size=24)
+        aside -= (aside @ points[i]) * points[i]
+        points[i + 1] = points[i] * 0.981 + aside / np.linalg.norm(aside) * np.sqrt(1 - 0.981**2)
+    rows = [(i, v.tolist(), 1, None) for i, v in enumerate(points)]
+    found = flatgraph.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), "id", "vector", "label").collect()
+    assert {row.id: (row.n_links, row.component_id) for row in found} == {i: (int(i < 400), i - i % 2 if i < 400 else i) for i in range(1500)}
+
+
 def test_the_search_finds_all_in_range_over_few_links():
     noise = np.random.default_rng(8)
     points = flatgraph.unit(np.concatenate([noise.normal(size=(1, 32)) + noise.normal(size=(300, 32)) * 0.1, noise.normal(size=(50, 32))]))
@@ -62,7 +75,7 @@ def test_the_search_finds_all_in_range_over_few_links():
 def test_a_recall_below_one_is_noticed(spark):
     rows = spark.createDataFrame([(i, 1, [1.0, i / 1000], 1) for i in range(20)], "_member long, _label int, _vector array<float>, _copies long")
     counted = spark.createDataFrame([(i, 19 if i else 9) for i in range(20)], "member long, links long")
-    assert flatgraph.recall(rows, counted, 0.98) == pytest.approx(1 - 10 / 380)
+    assert flatgraph.recall(rows, counted, rows.limit(3), 0.98) == pytest.approx(1 - 10 / 380)
 
 
 def test_empty_table(spark):
