@@ -182,6 +182,19 @@ def cumulate_days(daily: DataFrame, keys: Sequence[str], day: str, end: Column)
     )
 
 
+def hold_values(changes: DataFrame, keys: Sequence[str], day: str, end: Column) -> DataFrame:
+    """Repeats each row of ``changes`` (one per key and day) on every day until the key's next one, or ``end``.
+
+    ``date`` (yyyyMMdd) and ``year`` replace ``day``.
+    """
+    parts = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    until = F.coalesce(F.date_sub(F.lead(day).over(Window.partitionBy(*keys).orderBy(day)), 1), end)
+    others = [c for c in changes.columns if c != day]
+    spread = changes.repartition(parts, *keys).withColumn("_to", until)
+    filled = spread.select(*others, F.explode(F.sequence(day, "_to")).alias("_day")).withColumn("date", date_key("_day"))
+    return filled.select("date", *others, year_of_key("date").alias("year"))
+
+
 def year_end_values(
     rows: DataFrame,
     keys: Sequence[str],

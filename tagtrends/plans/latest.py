@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -52,6 +52,30 @@ def genre_ratings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_ratings(latest_films(spark, tables_dir, "genres", "day", "votes", "rating"))
 
 
+def release_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films by release year, genre and production country, with every subtotal; NULL stands for all films.
+
+    A film enters each cell that it belongs to once, those that leave columns
+    open included, so cells are counted without telling films apart again,
+    and the counts are combined before the shuffle.
+    """
+    films = latest_films(spark, tables_dir, "genres", "production_countries", "day")
+    parsed = with_tags(with_tags(films, T.GENRES, "_genres"), T.COUNTRIES, "_countries")
+
+    def with_all(values: Column, kind: str) -> Column:
+        """The distinct values and a NULL that stands for all."""
+        return F.array_distinct(F.concat(F.array(F.lit(None).cast(kind)), F.coalesce(values, F.array().cast(f"array<{kind}>"))))
+
+    cells = parsed.select(
+        F.explode(with_all(F.array(F.year("day")), "int")).alias("year"),
+        with_all(F.transform("_genres.tags", lambda tag: tag["genre_id"]), "int").alias("_genres"),
+        with_all(F.transform("_countries.tags", lambda tag: tag["country_code"]), "string").alias("_countries"),
+    )
+    cells = cells.select("year", F.explode("_genres").alias("genre_id"), "_countries")
+    cells = cells.select("year", "genre_id", F.explode("_countries").alias("country_code"))
+    return cells.groupBy("year", "genre_id", "country_code").agg(F.count(F.lit(1)).alias("films"))
+
+
 def genre_yearly(films_latest: DataFrame) -> DataFrame:
     """Per release year and genre: films, total votes and weighted rating."""
     rows = distinct_tag_rows(
@@ -418,3 +442,15 @@ def title_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = latest.select("id", title_key(F.col("title")).alias("title_key"), F.year("day").alias("year"))
     groups = keyed.groupBy("title_key", "year").agg(F.array_sort(F.collect_set("id")).alias("ids"))
     return groups.withColumn("films", F.size("ids").cast("bigint")).filter(F.col("films") >= 2)
+
+_LATEST_SQL = f"({Q.LATEST_FILMS_SQL})"
+RELEASE_CUBE_SQL = f"""
+WITH f AS (SELECT id, CAST(year(day) AS INTEGER) AS year FROM {_LATEST_SQL}),
+g AS (SELECT DISTINCT id, genre_id FROM ({Q.tag_rows_sql(T.GENRES, _LATEST_SQL, "id")})),
+c AS (SELECT DISTINCT id, country_code FROM ({Q.tag_rows_sql(T.COUNTRIES, _LATEST_SQL, "id")}))
+SELECT year, genre_id, country_code, count(DISTINCT id) AS films
+FROM f LEFT JOIN g USING (id) LEFT JOIN c USING (id)
+GROUP BY CUBE (year, genre_id, country_code)
+HAVING (grouping(year) = 1 OR year IS NOT NULL) AND (grouping(genre_id) = 1 OR genre_id IS NOT NULL)
+  AND (grouping(country_code) = 1 OR country_code IS NOT NULL)
+"""

@@ -20,6 +20,8 @@ from tagtrends.functions import sql as Q
 from tagtrends.functions import tags as T
 from tagtrends.functions.text import date_key
 from tagtrends.operators import series
+from tagtrends.operators.lineage import cut
+from tagtrends.operators.median import running_median
 from tagtrends.operators.tags import explode_tags, observe_invalid, with_tags
 from tagtrends.plans.films import read_films, with_measures
 
@@ -86,6 +88,13 @@ def flatten_genres(spark: SparkSession, tables_dir: str, observation: Observatio
     return explode_tags(parsed, ["release_date", "vote_average", "vote_count"])
 
 
+def genre_median_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily vote-weighted median rating per genre, over all films released up to each day."""
+    rows = tagged_rows(read_films(spark, tables_dir), T.GENRES)
+    medians = cut(running_median(rows, T.GENRES.names, "day", "rating", "votes").withColumnRenamed("median", "median_rating"))
+    return series.hold_values(medians, T.GENRES.names, "day", series.latest_day(medians))
+
+
 def genre_days_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each dated genre row repeated on every day up to the latest release day.
 
@@ -275,3 +284,23 @@ SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date, genre_id, genre_name, v
   lag(vote_count) OVER p AS prev_vote_count, lag(vote_average) OVER p AS prev_vote_average
 FROM cum WINDOW p AS (PARTITION BY genre_id, genre_name ORDER BY day)
 """
+
+GENRE_MEDIANS_SQL = f"""
+WITH tr AS (SELECT * FROM ({Q.tag_rows_sql(T.GENRES, f"({Q.MEASURED_FILMS_SQL})", "day, votes, rating")}) WHERE day IS NOT NULL),
+d AS (SELECT DISTINCT genre_id, genre_name, day FROM tr),
+v AS (SELECT genre_id, genre_name, day, rating, sum(votes) AS n FROM tr WHERE rating IS NOT NULL AND votes > 0 GROUP BY ALL),
+c AS (
+  SELECT d.genre_id, d.genre_name, d.day, v.rating, sum(v.n) AS n FROM d
+  JOIN v ON v.genre_id = d.genre_id AND v.genre_name = d.genre_name AND v.day <= d.day GROUP BY ALL),
+u AS (
+  SELECT *, sum(n) OVER (PARTITION BY genre_id, genre_name, day ORDER BY rating) AS upto,
+    sum(n) OVER (PARTITION BY genre_id, genre_name, day) AS total FROM c),
+m AS (
+  SELECT d.*, median_rating FROM d LEFT JOIN (
+    SELECT genre_id, genre_name, day, min(rating) AS median_rating FROM u WHERE upto >= total / 2 GROUP BY ALL)
+  USING (genre_id, genre_name, day)),
+days AS (
+  SELECT genre_id, genre_name, median_rating, unnest(generate_series(CAST(day AS TIMESTAMP), CAST(coalesce(
+    lead(day) OVER (PARTITION BY genre_id, genre_name ORDER BY day) - 1, (SELECT max(day) FROM d)) AS TIMESTAMP), INTERVAL 1 DAY)) AS t FROM m)
+SELECT CAST(strftime(t, '%Y%m%d') AS INTEGER) AS date, genre_id, genre_name, median_rating, CAST(year(t) AS INTEGER) AS year FROM days
+"""
