@@ -10,13 +10,19 @@ steps, first its row, then its place in the row, which needs two small
 softmaxes instead of a large one and still gives probabilities that sum to 1.
 The word's own share of its bucket follows from the counts of all words of the
 corpus, so a rare word doesn't pass for a frequent one in the same bucket.
-These counts grow with the corpus, so they stay distributed: tasks count slices
-of the vocabulary and send each portion of texts only the words that it holds.
+These counts grow with the corpus, so they stay a distributed table.
+
+Texts are read once, in portions.  A portion lists each of its words once, so
+even the commonest word has only one row per portion wherever words are
+counted or looked up, and a text's place in its portion never leaves it.
 
 The network learns from all documents.  It starts as the corpus's own word
-frequencies.  Then every task trains a copy on its share of the texts, and the
-copies are averaged by their numbers of words.  Parameters have a fixed size;
-only they leave the tasks as a whole.
+frequencies and is trained in ROUNDS rounds.  A hash of their content deals the
+texts to rounds and to shards of about SHARD_WORDS words.  In a round every
+shard trains a copy of the last average, and the copies are averaged by their
+numbers of words.  So the scores don't depend on how the scan was split.  A
+larger corpus has more shards per round, not more steps.  Parameters have a
+fixed size; only they leave the tasks as a whole.
 
 Defined results: null and empty texts have no words and a log-probability of
 0, and no mean; an empty corpus gives no rows.
@@ -47,8 +53,9 @@ BATCH = 4096
 RATE = 0.05
 # Words after which a portion of texts is closed; a text is never divided.
 PORTION_WORDS = 1 << 20
-# Words of the corpus for each slice of the vocabulary.
-SLICE_WORDS = 1 << 20
+# Trainings that follow each other, and the words of each copy that is trained in one.
+ROUNDS = 4
+SHARD_WORDS = 1 << 20
 
 SHAPES = {
     "context": (len(OFFSETS), BUCKETS + 1, HIDDEN),  # vectors of neighbours, by their place
@@ -132,14 +139,6 @@ def train_step(model: dict[str, np.ndarray], squares: dict[str, np.ndarray], ids
         model[name] -= RATE * gradient / np.sqrt(squares[name])
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    total = np.zeros(BUCKETS)
-    for batch in batches:
-        for ids, _ in word_windows(batch.column(0)):
-            total += np.bincount(ids, minlength=BUCKETS + 1)[:BUCKETS]
-    return total
-
-
 def frequency_model(counts: np.ndarray) -> np.ndarray:
     """Parameters that predict the corpus's word frequencies, whatever the neighbours."""
     flat = np.random.default_rng(11).normal(0, 0.1, SIZE).astype(np.float32)
@@ -152,28 +151,6 @@ def frequency_model(counts: np.ndarray) -> np.ndarray:
     return flat
 
 
-def train(documents: DataFrame, text: str = "text", counts: np.ndarray | None = None) -> np.ndarray:
-    """The parameters, learned from every text of ``documents``; ``counts`` are its buckets' words, if known."""
-    texts = documents.select(text)
-    start = frequency_model(summed_over_tasks(texts, BUCKETS, count_words) if counts is None else counts)
-    shared = documents.sparkSession.sparkContext.broadcast(start)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        flat = shared.value.copy()
-        model, squares, words = views(flat), views(np.full(SIZE, 1e-6, np.float32)), 0
-        for batch in batches:
-            for ids, _ in word_windows(batch.column(0)):
-                hidden = np.flatnonzero(ids < BUCKETS)
-                words += len(hidden)
-                for at in np.split(hidden, range(BATCH, len(hidden), BATCH)):
-                    if len(at):
-                        train_step(model, squares, ids, at)
-        return np.append((flat - shared.value).astype(np.float64) * words, words)
-
-    total = summed_over_tasks(texts, SIZE + 1, learn)
-    return start + total[:-1] / max(total[-1], 1)
-
-
 def score(df: DataFrame, text: str, parameters: np.ndarray) -> DataFrame:
     """Adds ``n_words``, ``log_probability`` (the sum over their buckets) and ``mean_log_probability``."""
     shared = df.sparkSession.sparkContext.broadcast(parameters)
@@ -204,38 +181,23 @@ def _packed(values: np.ndarray) -> bytes:
     return zlib.compress(values.astype(np.int32).tobytes(), 1)
 
 
-def _unpacked(cells: list[bytes]) -> list[np.ndarray]:
-    return [np.frombuffer(zlib.decompress(one), np.int32) for one in cells]
-
+def _unpacked(cell: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(cell), np.int32)
 
-def _starts(ordered: np.ndarray) -> np.ndarray:
-    """Where each distinct value of a sorted array begins."""
-    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
 
+def word_portions(df: DataFrame, text: str = "text") -> DataFrame:
+    """The texts of ``df`` in portions, one row each.
 
-def word_portions(df: DataFrame, text: str, slices: int) -> DataFrame:
-    """The words of ``df``, a row for each portion of texts and slice of the vocabulary.
-
-    A row has its distinct ``words`` in order with their ``counts``, and for
-    every occurrence the place of its text in the portion (``texts``).  One
-    row of each portion has the ``digests`` of its texts.
+    ``digests`` and ``sizes`` are those of the texts; ``words`` holds the hash of
+    every distinct word in order, ``counts`` its occurrences, and ``places``
+    where in ``words`` each word of the texts stands.
     """
     enough = PORTION_WORDS
 
     def close(portion: int, digests: list[bytes], hashes: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
-        found, texts = np.concatenate(hashes), np.repeat(np.arange(len(digests)), np.concatenate(sizes))
-        order = np.argsort(found)
-        found, texts = found[order], texts[order]
-        ends = np.searchsorted((found >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1, dtype=np.uint64))
-        rows = []
-        for part, (start, end) in enumerate(zip(ends, ends[1:])):
-            if start < end or not part:
-                own = found[start:end]
-                starts = _starts(own)
-                counts = np.diff(np.append(starts, len(own)))
-                keys = b"" if part else b"".join(digests)
-                rows.append((portion, part, keys, own[starts].tobytes(), _packed(counts), _packed(texts[start:end])))
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["portion", "slice", "digests", "words", "counts", "texts"])
+        words, places, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        row = {"portion": portion, "n_words": len(places), "digests": b"".join(digests), "sizes": _packed(np.concatenate(sizes))}
+        return pa.RecordBatch.from_pylist([row | {"words": words.tobytes(), "counts": _packed(counts), "places": _packed(places)}])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portion, held = TaskContext.get().partitionId() << 32, 0
@@ -254,49 +216,119 @@ def word_portions(df: DataFrame, text: str, slices: int) -> DataFrame:
         if digests:
             yield close(portion, digests, hashes, sizes)
 
-    columns = "portion long, slice long, digests binary, words binary, counts binary, texts binary"
+    columns = "portion long, n_words long, digests binary, sizes binary, words binary, counts binary, places binary"
     return df.select(text_digest(text), text).mapInArrow(run, columns)
 
 
-def word_shares(df: DataFrame, text: str, buckets: np.ndarray) -> DataFrame:
-    """Per distinct text its ``digest`` and ``share``: the sum of log P(word | bucket) over its words.
+def bucket_counts(portions: DataFrame) -> np.ndarray:
+    """The number of words in each bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(BUCKETS)
+        for batch in batches:
+            for words, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                total += np.bincount(np.frombuffer(words, np.uint64) % np.uint64(BUCKETS), _unpacked(counts), BUCKETS)
+        return total
+
+    return summed_over_tasks(portions.select("words", "counts"), BUCKETS, count)
+
 
-    ``buckets`` are the numbers of words of ``df`` in each bucket.
+def training_shards(portions: DataFrame) -> DataFrame:
+    """The buckets of all texts, dealt to shards by content: ``shard`` and its padded ``ids``.
+
+    Copies of one text are dealt evenly to all shards.
     """
+    words = portions.agg(F.sum("n_words")).first()[0] or 0
+    shards = ROUNDS * max(1, round(words / (ROUNDS * SHARD_WORDS)))
 
-    def weigh(table: pa.Table) -> pa.Table:
-        """Counts the words of one slice over all portions."""
-        words = [np.frombuffer(one, np.uint64) for one in table["words"].to_pylist()]
-        ends = np.cumsum([len(one) for one in words])[:-1]
-        words, counts = np.concatenate(words), np.concatenate(_unpacked(table["counts"].to_pylist()))
-        shares = np.zeros(len(words))
-        if len(words):
-            order = np.argsort(words)
-            starts = _starts(words[order])
-            totals = np.add.reduceat(counts[order].astype(np.int64), starts)
-            shares[order] = np.repeat(totals, np.diff(np.append(starts, len(words))))
-            shares = np.log(shares / buckets[words % np.uint64(BUCKETS)])
-        cells = pa.array([one.tobytes() for one in np.split(shares, ends)], pa.binary())
-        return table.select(["portion", "digests", "counts", "texts"]).append_column("shares", cells)
-
-    def add(table: pa.Table) -> pa.Table:
-        """Sums the shares of one portion's words for each of its texts."""
-        digests = b"".join(table["digests"].to_pylist())
-        sums = np.zeros(len(digests) // 16)
-        for shares, counts, texts in zip(table["shares"].to_pylist(), *(_unpacked(table[name].to_pylist()) for name in ("counts", "texts"))):
-            sums += np.bincount(texts, np.repeat(np.frombuffer(shares), counts), len(sums))
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids = (np.frombuffer(row["words"], np.uint64) % np.uint64(BUCKETS)).astype(np.int16)[_unpacked(row["places"])]
+                ends = np.cumsum(_unpacked(row["sizes"]))
+                digests, firsts, copies = np.unique(np.frombuffer(row["digests"], "V16"), return_index=True, return_counts=True)
+                cells = [ids[end - size : end].tobytes() for end, size in zip(ends[firsts], _unpacked(row["sizes"])[firsts])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([one.tobytes() for one in digests], pa.binary()), pa.array(copies), pa.array(cells, pa.binary())],
+                    ["digest", "copies", "ids"],
+                )
+
+    def join(table: pa.Table) -> pa.Table:
+        rows = sorted(zip(*(table[name].to_pylist() for name in ("digest", "repeats", "ids"))))
+        order = np.repeat(np.arange(len(rows)), [repeats for _, repeats, _ in rows])
+        gap = np.full(WINDOW, BUCKETS, np.int16).tobytes()
+        shard = table["shard"][0].as_py()
+        mixed = np.random.default_rng(shard).permutation(order)
+        return pa.table({"shard": [shard], "ids": pa.array([gap + b"".join(rows[i][2] + gap for i in mixed)], pa.binary())})
+
+    known = portions.select("digests", "sizes", "words", "places").mapInArrow(texts, "digest binary, copies long, ids binary")
+    known = known.filter(F.length("ids") > 0).groupBy("digest").agg(F.sum("copies").alias("copies"), F.first("ids").alias("ids"))
+    dealt = known.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(shards)) - 1))).select(
+        F.pmod(F.pmod(F.xxhash64("digest"), F.lit(shards)) + F.col("turn"), F.lit(shards)).alias("shard"),
+        F.floor((F.col("copies") - 1 - F.col("turn")) / shards + 1).alias("repeats"),
+        "digest",
+        "ids",
+    )
+    # A stated number of partitions keeps these small but laborious rows spread over many tasks.
+    tasks = int(portions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, "shard").groupBy("shard").applyInArrow(join, "shard long, ids binary")
+
+
+def train(portions: DataFrame, buckets: np.ndarray) -> np.ndarray:
+    """The parameters, learned from every text of ``portions``; ``buckets`` are their :func:`bucket_counts`."""
+    shards = cut(training_shards(portions))
+    state = np.concatenate([frequency_model(buckets), np.full(SIZE, 1e-6, np.float32)])
+    for turn in range(ROUNDS):
+        shared = portions.sparkSession.sparkContext.broadcast(state)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            total = np.zeros(2 * SIZE + 1)
+            for batch in batches:
+                for cell in batch.column(0).to_pylist():
+                    ids, own = np.frombuffer(cell, np.int16), shared.value.copy()
+                    hidden = np.flatnonzero(ids < BUCKETS)
+                    for at in np.split(hidden, range(BATCH, len(hidden), BATCH)):
+                        train_step(views(own[:SIZE]), views(own[SIZE:]), ids, at)
+                    total += np.append((own - shared.value) * float(len(hidden)), len(hidden))
+            return total
+
+        total = summed_over_tasks(shards.filter(F.col("shard") % ROUNDS == turn).select("ids"), 2 * SIZE + 1, learn)
+        state = state + total[:-1] / max(total[-1], 1)
+    return state[:SIZE]
+
+
+def word_shares(portions: DataFrame, buckets: np.ndarray) -> DataFrame:
+    """Per distinct text its ``digest`` and ``share``: the sum of log P(word | bucket) over its words."""
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion, words, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                words = np.frombuffer(words, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), portion)), pa.array(words), pa.array(_unpacked(counts))], ["portion", "word", "count"])
+
+    def add(portion: pa.Table, known: pa.Table) -> pa.Table:
+        row = portion.to_pylist()[0]
+        words, totals = known["word"].to_numpy().view(np.uint64), known["total"].to_numpy()
+        order = np.argsort(words)
+        shares = np.log(totals[order] / buckets[words[order] % np.uint64(BUCKETS)])
+        sizes, digests = _unpacked(row["sizes"]), row["digests"]
+        sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), shares[_unpacked(row["places"])], len(sizes))
         return pa.table({"digest": pa.array([digests[i : i + 16] for i in range(0, len(digests), 16)], pa.binary()), "share": sums})
 
-    portions = word_portions(df, text, int(buckets.sum()) // SLICE_WORDS + 1)
-    weighed = portions.groupBy("slice").applyInArrow(weigh, "portion long, digests binary, counts binary, texts binary, shares binary")
-    return weighed.groupBy("portion").applyInArrow(add, "digest binary, share double").groupBy("digest").agg(F.min("share").alias("share"))
+    listed = portions.select("portion", "words", "counts").mapInArrow(unfold, "portion long, word long, count int")
+    totals = listed.groupBy("word").agg(F.sum("count").alias("total"))
+    known = listed.join(totals, "word").select("portion", "word", "total")
+    texts = portions.select("portion", "digests", "sizes", "places").groupBy("portion")
+    shares = texts.cogroup(known.groupBy("portion")).applyInArrow(add, "digest binary, share double")
+    return shares.groupBy("digest").agg(F.min("share").alias("share"))
 
 
 def likelihoods(documents: DataFrame, text: str = "text") -> DataFrame:
     """Adds what :func:`score` adds, for the words themselves instead of their buckets, under a model of ``documents``."""
-    buckets = summed_over_tasks(documents.select(text), BUCKETS, count_words)
-    shares = cut(word_shares(documents, text, buckets).select(F.col("digest").alias("_digest"), F.col("share").alias("_share")))
-    scored = score(documents, text, train(documents, text, buckets)).withColumn("_digest", text_digest(text))
+    portions = cut(word_portions(documents, text))
+    buckets = bucket_counts(portions)
+    shares = cut(word_shares(portions, buckets).select(F.col("digest").alias("_digest"), F.col("share").alias("_share")))
+    scored = score(documents, text, train(portions, buckets)).withColumn("_digest", text_digest(text))
     return (
         join_small(scored, shares, "_digest", "left")
         .withColumn("log_probability", F.col("log_probability") + F.col("_share"))
