@@ -55,7 +55,7 @@ RATE = 0.05
 PORTION_WORDS = 1 << 20
 # Trainings that follow each other, and the words of each copy that is trained in one.
 ROUNDS = 4
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
 
 SHAPES = {
     "context": (len(OFFSETS), BUCKETS + 1, HIDDEN),  # vectors of neighbours, by their place
