@@ -123,7 +123,8 @@ def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int
     sizes = taking_part.agg(F.count(F.lit(1)).alias("rows"), F.count_if("asks").alias("queries")).first()
     shards = -(-sizes["rows"] // SHARD_ROWS) or 1
     blocks = -(-sizes["queries"] // QUERY_ROWS) or 1
-    own_shard, own_block = F.pmod(F.xxhash64("id"), F.lit(shards)), F.pmod(F.xxhash64("id"), F.lit(blocks))
+    # Both sides need keys of one type: equal numbers of other types can be sent to different tasks.
+    own_shard, own_block = (F.pmod(F.xxhash64("id"), F.lit(n)).cast("int") for n in (shards, blocks))
     points = taking_part.select("id", "vector", own_shard.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     queries = taking_part.filter("asks").select(
         "id", "vector", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), own_block.alias("block")

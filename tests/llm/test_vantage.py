@@ -34,6 +34,24 @@ def test_exact_search_equals_brute_force(spark, rows, monkeypatch):
         assert (row.id, row.score) == (name, pytest.approx(-score, abs=1e-9))
 
 
+def test_every_shard_is_searched_when_shards_lie_in_many_partitions(spark, rows, monkeypatch):
+    monkeypatch.setattr(vantage, "SHARD_ROWS", 100)
+    monkeypatch.setattr(vantage, "QUERY_ROWS", 40)
+    settings = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    expected = by_hand(rows, lambda i: i % 5 == 0, 7)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = vantage.nearest(spark.createDataFrame(rows, SCHEMA), "id", "vector", vantage.F.col("id") % 5 == 0, 7).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {(row.query_id, row.rank, row.id) for row in found} == {
+        (query, rank, name) for query, nearest in expected.items() for rank, (_, name) in enumerate(nearest, 1)
+    }
+
+
 def test_a_larger_factor_visits_less_and_still_finds_most(rows, monkeypatch):
     monkeypatch.setattr(vantage, "LEAF_ROWS", 16)
     noise = np.random.default_rng(4)
