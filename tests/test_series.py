@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import random
 from collections import defaultdict
 from decimal import Decimal
@@ -156,3 +157,13 @@ def test_a_busy_group_is_spread_over_several_tasks(spark):
         for name, value in kept.items():
             spark.conf.set(name, value)
     assert len(per_task) >= 3 and max(per_task) < 0.7 * 20_000 and abs(total - 1) < 1e-9
+
+
+def test_filled_days_take_little_room_in_files(spark, scratch):
+    starts = spark.range(300).select(F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") * 7).cast("int")).alias("day"), "id")
+    filled = series.fill_days(starts, "day", F.lit("2016-01-01").cast("date"))
+    filled.write.parquet(f"{scratch}/filled")
+    files = [os.path.join(scratch, "filled", name) for name in os.listdir(f"{scratch}/filled") if name.endswith(".parquet")]
+    rows = spark.read.parquet(f"{scratch}/filled").count()
+    assert rows == sum(5845 - 7 * i for i in range(300))
+    assert sum(map(os.path.getsize, files)) < 0.6 * rows
