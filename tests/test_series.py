@@ -167,3 +167,13 @@ def test_filled_days_take_little_room_in_files(spark, scratch):
     rows = spark.read.parquet(f"{scratch}/filled").count()
     assert rows == sum(5845 - 7 * i for i in range(300))
     assert sum(map(os.path.getsize, files)) < 0.6 * rows
+
+
+def test_cumulated_days_take_little_room_in_files(spark, scratch):
+    first = F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") * 7).cast("int"))
+    daily = spark.range(300).select("id", first.alias("day"), F.col("id").cast("double").alias("w"), F.lit(1.0).alias("vw"))
+    series.cumulate_days(daily, ["id"], "day", F.lit("2016-01-01").cast("date")).write.parquet(f"{scratch}/series")
+    files = [os.path.join(scratch, "series", name) for name in os.listdir(f"{scratch}/series") if name.endswith(".parquet")]
+    rows = spark.read.parquet(f"{scratch}/series").count()
+    assert rows == sum(5845 - 7 * i for i in range(300))
+    assert sum(map(os.path.getsize, files)) < 0.8 * rows
