@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrends.operators.lineage import cut
+from tagtrends.sinks.catalog import read_existing
 
 
 def reconcile_tables(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -129,3 +130,25 @@ def merge_latest(
     others = [c for c in rows.columns if c not in (key, order)]
     latest = rows.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_row"))
     return latest.select(key, *[F.col("_row")[c].alias(c) for c in [order, *others]]).select(*rows.columns)
+
+
+def merge_into_latest(folder: str, batch: DataFrame, key: str = "id", order: str = "exported_at") -> None:
+    """Merge a batch into the table of latest rows that is kept in ``folder``; :func:`read_latest` reads it.
+
+    Of the stored rows only ``key`` and ``order`` are read, and only rows
+    newer than the stored ones are written, beside them.  The cost of many
+    batches therefore follows their own size, not the table's each time, and
+    replaying a batch writes no row.
+    """
+    newest = merge_latest(None, batch, key, order)
+    stored = read_existing(batch.sparkSession, folder)
+    if stored is not None:
+        known = stored.groupBy(key).agg(F.max(order).alias("_known"))
+        newer = F.col("_known").isNull() | (F.col(order) > F.col("_known"))
+        newest = newest.join(known, key, "left").filter(newer).select(*batch.columns)
+    newest.write.mode("append").parquet(folder)
+
+
+def read_latest(spark: SparkSession, folder: str, key: str = "id", order: str = "exported_at") -> DataFrame:
+    """The latest row of each ``key`` in the table that :func:`merge_into_latest` keeps."""
+    return merge_latest(None, spark.read.parquet(folder), key, order)
