@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,8 @@ ARC_FIELDS = {
 }
 # Bytes of records after which a batch is passed on.
 BATCH_BYTES = 4 << 20
+# How archives are written: packing them tighter would cost far more time than it saves space.
+GZIP_LINES = {"lineSep": "\n", "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 CAPTURE_SCHEMA = pa.schema(
     [
@@ -63,14 +66,18 @@ class ArchiveBytes:
     """The bytes of consecutive archive files, given as batches of lines."""
 
     def __init__(self, batches: Iterator[pa.RecordBatch]):
-        self._lines = (
-            (file, line, start)
-            for batch in batches
-            for file, line, start in zip(*(batch.column(name).to_pylist() for name in ("file", "line", "start")))
-        )
+        self._lines = (row for batch in batches for row in zip(*(self._values(batch, name) for name in ("file", "line", "start"))))
         self.file = ""
         self._ahead = next(self._lines, None)
 
+    @staticmethod
+    def _values(batch: pa.RecordBatch, name: str) -> Iterable:
+        """A column's values; a file's lines come together, so equal ends of ``file`` and ``start`` mean one value for all."""
+        ends = {tuple(batch.column(place)[row].as_py() for place in ("file", "start")) for row in (0, -1) if batch.num_rows}
+        if name == "line" or len(ends) != 1:
+            return batch.column(name).to_pylist()
+        return itertools.repeat(batch.column(name)[0].as_py(), batch.num_rows)
+
     def line(self) -> bytes | None:
         """The next line without its line feed; None after the last file."""
         if self._ahead is None:
@@ -265,9 +272,7 @@ def warc_bytes() -> Column:
 
 def write_warc(captures: DataFrame, path: str) -> None:
     """Writes captures as gzip WARC files, one for each partition, to the new folder ``path``."""
-    captures.select(warc_bytes().cast("string").alias("value")).write.option("lineSep", "\n").option(
-        "compression", "gzip"
-    ).text(path)
+    captures.select(warc_bytes().cast("string").alias("value")).write.options(**GZIP_LINES).text(path)
 
 
 def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, preference: Column | None = None) -> None:

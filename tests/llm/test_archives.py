@@ -1,6 +1,8 @@
 import base64
 import gzip
 import hashlib
+import os
+import random
 
 import pytest
 
@@ -95,3 +97,15 @@ def test_absent_header_fields_stay_absent(spark, scratch):
     assert found.keys() == {"urn:1", "urn:2", "urn:3"}
     assert (found["urn:2"].ip, found["urn:2"].url, bytes(found["urn:2"].payload)) == (None, None, b"two")
     assert (found["urn:3"].record_type, found["urn:3"].refers_to, found["urn:3"].payload_digest) == ("revisit", None, "X")
+
+
+def test_archives_are_packed_for_speed(spark, scratch):
+    # A payload of made-up words, which tight packing makes clearly smaller.
+    drawn = random.Random(5)
+    words = ["".join(drawn.choices("abcdefghij", k=drawn.randint(2, 9))) for _ in range(3000)]
+    payload = " ".join(words[int(len(words) * drawn.random() ** 3)] for _ in range(200_000)).encode()
+    write(scratch, "one.arc.gz", arc(1, [(b"a", b"20200101000000", payload)]))
+    archives.convert_arc(spark, scratch, f"{scratch}-warc")
+    size = max(os.path.getsize(f"{scratch}-warc/{name}") for name in os.listdir(f"{scratch}-warc"))
+    fast, tight = (len(gzip.compress(payload, level)) for level in (1, 6))
+    assert size > (fast + tight) / 2
