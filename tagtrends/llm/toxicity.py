@@ -5,12 +5,14 @@ of buckets, each with a small vector; so are their first bytes, which lets
 inflected forms share what is known about their stem.  Filters of several
 widths slide over a document's word vectors, the strongest answer of each
 filter anywhere in the text counts, and a logistic unit turns these answers
-into a score.  Training runs in numpy on a bounded sample of labelled
-documents; scoring covers every whole text in Arrow batches without a shuffle.
+into a score.  Every labelled document takes part in the training: each task
+trains the network on its own documents, and the networks are averaged after
+every round.  Scoring covers every whole text in Arrow batches without a
+shuffle.
 
 The score depends on the text alone.  Decisions use a threshold calibrated
-for the document's language on a part of the sample that the filters did not
-see; languages with few toxic examples share one threshold.
+for the document's language on a quarter of the labelled documents, which the
+filters did not see; languages with few toxic examples share one threshold.
 
 Defined results: null and empty texts get the score of a text without words;
 rows of unknown or null language use the shared threshold; without any
@@ -24,10 +26,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.llm.labelled import in_fold, labelled_sample
+from tagtrends.llm.arrays import summed_over_tasks
+from tagtrends.llm.labelled import in_fold
 from tagtrends.llm.words import FOLDED, padded_buckets
 
 BUCKETS = 1 << 16
@@ -35,10 +39,15 @@ PREFIX_BYTES = 4
 DIMENSIONS = 4  # for the word, and again for its prefix
 WIDTHS = (1, 2, 3)
 FILTERS = 8  # of each width
-EPOCHS = 8
+# Times that tasks train on their documents before their networks are averaged, and passes each time.
+ROUNDS = 2
+EPOCHS = 4
 BATCH = 64
-# Labelled documents of each class that the classifier is fitted on at most.
-ROWS_PER_CLASS = 3000
+# Documents that a task should have at least, and words that it trains on at once.
+TASK_DOCUMENTS = 4096
+PORTION_WORDS = 1 << 21
+# Steps between 0 and 1 in which scores are counted to find thresholds.
+SCORE_STEPS = 10_000
 # Toxic examples that a language needs for a threshold of its own.
 LANGUAGE_EXAMPLES = 20
 
@@ -79,26 +88,50 @@ class ConvolutionalModel:
         # Windows that begin in a row's padding reach into the next row.
         answers[(offsets[1:, None] - np.arange(1, max(WIDTHS))).ravel()] = -np.inf
         pooled = np.maximum(np.maximum.reduceat(answers, offsets[:-1]) + self.bias, 0)
-        return 1 / (1 + np.exp(-(pooled.astype(np.float64) @ self.out + self.out_bias[0])))
+        # A matrix product would round a row by its place among the others.
+        return 1 / (1 + np.exp(-((pooled * self.out).sum(axis=1) + self.out_bias[0])))
 
 
-def log_odds(ids: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """How much more often each bucket occurs in toxic documents than in others, as smoothed log odds."""
-    counts = np.ones((2, BUCKETS + 1))
+PARAMETERS = ("vectors", "taps", "bias", "out", "out_bias")
+
+
+def flat(model: ConvolutionalModel) -> np.ndarray:
+    """All parameters in one array."""
+    return np.concatenate([getattr(model, name).ravel() for name in PARAMETERS]).astype(np.float64)
+
+
+def shaped(cells: np.ndarray, like: ConvolutionalModel) -> ConvolutionalModel:
+    """The model whose parameters :func:`flat` put into ``cells``."""
+    arrays, start = {}, 0
+    for name in PARAMETERS:
+        old = getattr(like, name)
+        arrays[name] = cells[start : start + old.size].reshape(old.shape).astype(old.dtype)
+        start += old.size
+    return ConvolutionalModel(**arrays)
+
+
+def document_counts(ids: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """In how many clean (0) and toxic (1) documents each bucket of words and of prefixes occurs."""
+    counts = np.zeros((2, 2, BUCKETS + 1))
     for start, end, bad in zip(offsets, offsets[1:], toxic):
-        counts[0 if bad else 1, np.unique(ids[start:end])] += 1
-    odds = np.log(counts[0] / (toxic.sum() + 2)) - np.log(counts[1] / (len(toxic) - toxic.sum() + 2))
-    odds[np.maximum(*counts) < 2] = 0
+        for channel in (0, 1):
+            counts[channel, int(bad), np.unique(ids[channel, start:end])] += 1
+    return counts
+
+
+def log_odds(counts: np.ndarray, clean: int, toxic: int) -> np.ndarray:
+    """How much more often each bucket occurs in toxic documents than in others, as smoothed log odds."""
+    odds = np.log((counts[1] + 1) / (toxic + 2)) - np.log((counts[0] + 1) / (clean + 2))
+    odds[counts.max(axis=0) < 1] = 0
     odds[PAD] = 0
     return odds
 
 
-def fit(ids: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, weights: np.ndarray, seed: int = 7) -> ConvolutionalModel:
-    """Trains the network with Adagrad on documents ``ids[:, offsets[i]:offsets[i + 1]]``.
+def first_model(counts: np.ndarray, clean: int, toxic: int, seed: int = 7) -> ConvolutionalModel:
+    """The network before training.
 
-    The first coordinate of every vector starts as the bucket's log odds, the
-    others at random.  Pooling passes each error on to one window per filter,
-    so only these windows' filters and vectors move.
+    The first coordinate of every vector is the bucket's log odds, the others
+    are random.
     """
     rng = np.random.default_rng(seed)
     filters = len(WIDTHS) * FILTERS
@@ -110,16 +143,24 @@ def fit(ids: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, weights: np.nda
         out_bias=np.zeros(1),
     )
     for channel in (0, 1):
-        model.vectors[channel, :, 0] = log_odds(ids[channel], offsets, toxic) / 3
+        model.vectors[channel, :, 0] = log_odds(counts[channel], clean, toxic) / 3
     model.vectors[:, PAD] = 0
-    share = float(np.average(toxic, weights=weights)) if len(toxic) else 0.0
+    share = toxic / max(1, clean + toxic)
     model.out_bias[0] = np.log((share + 1e-3) / (1 - share + 1e-3))
-    if not 0 < toxic.sum() < len(toxic):
+    if not clean or not toxic:
         model.out[:] = 0
-        return model
-    names = ("vectors", "taps", "bias", "out", "out_bias")
-    squares = {name: np.full_like(getattr(model, name), 1e-3) for name in names}
-    weights = weights / weights.mean()
+    return model
+
+
+def fit(model: ConvolutionalModel, squares: dict[str, np.ndarray], ids: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> None:
+    """Trains the network with Adagrad on documents ``ids[:, offsets[i]:offsets[i + 1]]``.
+
+    Pooling passes each error on to one window per filter, so only these
+    windows' filters and vectors move.  ``squares`` keeps the steps' sizes
+    from one call to the next.
+    """
+    rng = np.random.default_rng(len(toxic))
+    filters = len(WIDTHS) * FILTERS
 
     def move(name: str, gradient: np.ndarray, at=...) -> None:
         squares[name][at] += gradient**2
@@ -137,7 +178,7 @@ def fit(ids: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, weights: np.nda
                 best[row], top[row] = start + place, answers[place, np.arange(filters)]
             pooled = np.maximum(top + model.bias, 0)
             guess = 1 / (1 + np.exp(-(pooled @ model.out + model.out_bias[0])))
-            error = (guess - toxic[some]) * weights[some] / len(some)
+            error = (guess - toxic[some]) / len(some)
             back = (error[:, None] * model.out * (pooled > 0)).astype(np.float32)
             moved: list[tuple[np.ndarray, np.ndarray]] = []
             tap_gradients = np.zeros_like(model.taps)
@@ -160,7 +201,6 @@ def fit(ids: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, weights: np.nda
                 np.add.at(gradient, place, steps)
                 gradient[unique == PAD] = 0
                 move("vectors", gradient, (channel, unique))
-    return model
 
 
 def best_threshold(scores: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
@@ -174,47 +214,96 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -
     return float((scores[order[last]] + below) / 2)
 
 
-def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", rows_per_class: int = ROWS_PER_CLASS) -> ConvolutionalModel:
-    """Fits the network and the thresholds on labelled documents (``text``, ``lang``; ``toxic``)."""
-    sample, class_weights = labelled_sample(documents.select(key, "text", "lang"), labels, key, "toxic", rows_per_class)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = 0
-            for ids, offsets in bucket_ids(batch.column("text")):
-                rows = len(offsets) - 1
-                kept = [batch.column(name).slice(row, rows) for name in (key, "lang", "_label")]
-                words = [pa.array([part[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary()) for part in ids]
-                yield pa.RecordBatch.from_arrays([*kept, *words], [key, "lang", "_label", "words", "prefixes"])
-                row += rows
-
-    kind = sample.schema[key].dataType.simpleString()
-    rows = sample.mapInArrow(run, f"{key} {kind}, lang string, _label int, words binary, prefixes binary").toArrow()
-    rows = rows.sort_by(key)
-    words, prefixes = ([np.frombuffer(x, np.int32) for x in rows[name].to_pylist()] for name in ("words", "prefixes"))
-    toxic = rows["_label"].to_numpy().astype(np.float64)
-    weights = np.array([class_weights[int(label)] for label in toxic])
-    languages = np.array(rows["lang"].to_pylist(), dtype=object)
-
-    def packed(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        offsets = np.concatenate([[0], np.cumsum([len(words[i]) for i in chosen], dtype=np.int64)])
-        parts = [np.concatenate([part[i] for i in chosen] or [np.zeros(0, np.int32)]) for part in (words, prefixes)]
-        return np.stack(parts), offsets
-
-    checked = np.random.default_rng(3).random(len(toxic)) < 0.25
-    fitted, held = np.flatnonzero(~checked), np.flatnonzero(checked)
-    model = fit(*packed(fitted), toxic[fitted], weights[fitted])
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The batches' documents (``text``, ``_label``) as buckets, offsets and labels, about ``PORTION_WORDS`` at a time."""
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def joined() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes = np.concatenate([np.diff(offsets) for _, offsets, _ in held])
+        return np.concatenate([ids for ids, _, _ in held], axis=1), np.concatenate([[0], np.cumsum(sizes)]), np.concatenate([toxic for *_, toxic in held])
+
+    for batch in batches:
+        labels, row = batch.column("_label").to_numpy(zero_copy_only=False).astype(np.float64), 0
+        for ids, offsets in bucket_ids(batch.column("text")):
+            rows = len(offsets) - 1
+            held.append((ids[:, offsets[0] : offsets[-1]], offsets - offsets[0], labels[row : row + rows]))
+            row += rows
+            if sum(ids.shape[1] for ids, _, _ in held) >= PORTION_WORDS:
+                yield joined()
+                held.clear()
+    if held:
+        yield joined()
+
+
+def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> ConvolutionalModel:
+    """Fits the network and the thresholds on all labelled documents (``text``, ``lang``; ``toxic``)."""
+    known = labels.filter(F.col("toxic").isin(0, 1)).select(key, F.col("toxic").cast("int").alias("_label"))
+    labelled = documents.select(key, "text", "lang").join(known, key)
+    checked = F.pmod(F.xxhash64(key), F.lit(4)) == 0
+    fitted = labelled.filter(~checked).select("text", "_label")
+    sizes = {row["_label"]: row["count"] for row in fitted.groupBy("_label").count().collect()}
+    clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
+    # Few documents stay together, since a task learns little from a handful.
+    fitted = fitted.coalesce(max(1, (clean + toxic) // TASK_DOCUMENTS))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((document_counts(*some) for some in portions(batches)), np.zeros((2, 2, BUCKETS + 1))).ravel()
+
+    counts = summed_over_tasks(fitted, 4 * (BUCKETS + 1), count).reshape(2, 2, -1)
+    model = first_model(counts, clean, toxic)
     model.thresholds = {None: 0.5}
-    if toxic[held].sum() >= LANGUAGE_EXAMPLES:
-        scores = model.scores(*packed(held))
-        model.thresholds[None] = best_threshold(scores, toxic[held], weights[held])
-        for language in set(languages[held]) - {None}:
-            own = languages[held] == language
-            if toxic[held][own].sum() >= LANGUAGE_EXAMPLES:
-                model.thresholds[language] = best_threshold(scores[own], toxic[held][own], weights[held][own])
+    if not clean or not toxic:
+        return model
+    for _ in range(ROUNDS):
+        shared = documents.sparkSession.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            """The change of each parameter times the task's documents, and their number."""
+            own = shaped(flat(shared.value), shared.value)
+            squares = {name: np.full_like(getattr(own, name), 1e-3) for name in PARAMETERS}
+            rows = 0
+            for some in portions(batches):
+                fit(own, squares, *some)
+                rows += len(some[2])
+            return np.append((flat(own) - flat(shared.value)) * rows, rows)
+
+        before = flat(model)
+        moved = summed_over_tasks(fitted, len(before) + 1, learn)
+        model = shaped(before + moved[:-1] / max(1, moved[-1]), model)
+    model.thresholds = thresholds(labelled.filter(checked), model)
     return model
 
 
+def thresholds(labelled: DataFrame, model: ConvolutionalModel) -> dict[str | None, float]:
+    """The best threshold for each language with enough toxic documents, and for all others under None.
+
+    Only the numbers of documents at each step of the score leave the tasks.
+    """
+    scored = labelled.select("lang", "_label", toxicity_score(labelled.sparkSession, model, "text").alias("score"))
+    steps = scored.groupBy("lang", F.floor(F.col("score") * SCORE_STEPS).alias("step")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("_label").alias("toxic"), F.avg("score").alias("score")
+    )
+    steps = steps.persist()
+    every = steps.groupBy("step").agg(
+        F.sum("rows").alias("rows"), F.sum("toxic").alias("toxic"), (F.sum(F.col("score") * F.col("rows")) / F.sum("rows")).alias("score")
+    )
+    own = steps.groupBy("lang").agg(F.sum("toxic").alias("_toxic")).filter(F.col("_toxic") >= LANGUAGE_EXAMPLES).select("lang")
+
+    def best(rows: pa.Table) -> float:
+        number, toxic = rows["rows"].to_numpy().astype(float), rows["toxic"].to_numpy()
+        return best_threshold(rows["score"].to_numpy(), toxic / number, number)
+
+    total = every.toArrow()
+    found: dict[str | None, float] = {None: 0.5}
+    if sum(total["toxic"].to_pylist()) >= LANGUAGE_EXAMPLES:
+        found[None] = best(total)
+        table = steps.join(own, "lang").toArrow()
+        for language in table["lang"].unique().to_pylist():
+            found[language] = best(table.filter(pc.equal(table["lang"], language)))
+    steps.unpersist()
+    return found
+
+
 def toxicity_score(spark: SparkSession, model: ConvolutionalModel, text: str) -> Column:
     """The score of the ``text`` column, from 0 to 1."""
     shared = spark.sparkContext.broadcast(model)

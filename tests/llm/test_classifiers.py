@@ -67,3 +67,17 @@ def test_temperature_corrects_overconfident_scores():
     logits = noise.normal(0, 1.5, 20_000)
     good = (noise.random(20_000) < 1 / (1 + np.exp(-logits))).astype(float)
     assert quality.best_temperature(logits * 3, good, np.ones(20_000)) == pytest.approx(3, rel=0.15)
+
+
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    # Made-up texts, more of each class than one task trains on.
+    texts = ("vile words of a report", "plain words of a report")
+    documents = spark.createDataFrame([(i, texts[i % 2], "en") for i in range(9000)], "doc_id long, text string, lang string")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 2 = 0) AS toxic")
+    seen, whole = [], toxicity.first_model
+    monkeypatch.setattr(toxicity, "first_model", lambda *known: seen.append(known) or whole(*known))
+    toxicity.train(documents, labels)
+    [(counts, clean, toxic)] = seen
+    fitted = labels.filter("pmod(xxhash64(doc_id), 4) <> 0")
+    assert (clean, toxic) == (fitted.filter("toxic = 0").count(), fitted.filter("toxic = 1").count())
+    assert (counts[0, 0].max(), counts[0, 1].max()) == (clean, toxic)
