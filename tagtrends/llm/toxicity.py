@@ -21,6 +21,7 @@ labelled rows of both classes every score is the share of toxic labels.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from tagtrends.llm.arrays import summed_over_tasks
 from tagtrends.llm.labelled import in_fold
 from tagtrends.llm.words import FOLDED, padded_buckets
+from tagtrends.operators.lineage import checkpoint_dir
 
 BUCKETS = 1 << 16
 PREFIX_BYTES = 4
@@ -235,16 +237,28 @@ def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         yield joined()
 
 
+def labelled_documents(documents: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """The documents with a 0 or 1 in ``toxic``, as ``_label``, stored in the session's checkpoint folder.
+
+    Every step of the training reads them again, so their texts are shuffled
+    once, not once a step.  ``_place`` keeps the order that they came in.
+    """
+    path = f"{checkpoint_dir(documents.sparkSession)}/labelled-{uuid.uuid4().hex}"
+    known = labels.filter(F.col("toxic").isin(0, 1)).select(key, F.col("toxic").cast("int").alias("_label"))
+    placed = documents.withColumn("_place", F.monotonically_increasing_id())
+    placed.join(known.hint("merge"), key).write.option("compression", "zstd").parquet(path)
+    return documents.sparkSession.read.parquet(path)
+
+
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> ConvolutionalModel:
     """Fits the network and the thresholds on all labelled documents (``text``, ``lang``; ``toxic``)."""
-    known = labels.filter(F.col("toxic").isin(0, 1)).select(key, F.col("toxic").cast("int").alias("_label"))
-    labelled = documents.select(key, "text", "lang").join(known, key)
+    labelled = labelled_documents(documents.select(key, "text", "lang"), labels, key)
     checked = F.pmod(F.xxhash64(key), F.lit(4)) == 0
-    fitted = labelled.filter(~checked).select("text", "_label")
+    fitted = labelled.filter(~checked).select("_place", "text", "_label")
     sizes = {row["_label"]: row["count"] for row in fitted.groupBy("_label").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     # Few documents stay together, since a task learns little from a handful.
-    fitted = fitted.coalesce(max(1, (clean + toxic) // TASK_DOCUMENTS))
+    fitted = fitted.coalesce(max(1, (clean + toxic) // TASK_DOCUMENTS)).sortWithinPartitions("_place").select("text", "_label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         return sum((document_counts(*some) for some in portions(batches)), np.zeros((2, 2, BUCKETS + 1))).ravel()
@@ -331,7 +345,7 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     held_out = in_fold("doc_id", 5, 0)
-    model = train(documents, labels.filter(~held_out))
+    model = train(documents.filter(~held_out), labels.filter(~held_out))
     scored = documents.select("doc_id", "lang", held_out.alias("held_out"), toxicity_score(spark, model, "text").alias("score"))
     return scored.select(
         "doc_id",

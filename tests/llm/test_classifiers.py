@@ -81,3 +81,16 @@ def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
     fitted = labels.filter("pmod(xxhash64(doc_id), 4) <> 0")
     assert (clean, toxic) == (fitted.filter("toxic = 0").count(), fitted.filter("toxic = 1").count())
     assert (counts[0, 0].max(), counts[0, 1].max()) == (clean, toxic)
+
+
+def test_toxicity_joins_texts_and_labels_only_once(spark, tables, monkeypatch):
+    documents, labels = tables
+    read, summed = [], toxicity.summed_over_tasks
+
+    def noted(df, *rest):
+        read.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return summed(df, *rest)
+
+    monkeypatch.setattr(toxicity, "summed_over_tasks", noted)
+    toxicity.train(documents, labels)
+    assert len(read) == 1 + toxicity.ROUNDS and not any("Join" in plan for plan in read)
